@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dockflow.plans import feeds
+from dockflow.plans import feeds, responses
 
 PLANS = {
     "decode_station": feeds.decode_station_messages,
@@ -20,4 +20,19 @@ PLANS = {
     "bikes_weather_by_window_keyed": feeds.bikes_weather_by_window_keyed,
     "encode_station_messages": feeds.encode_station_messages,
     "encode_weather_messages": feeds.encode_weather_messages,
+    "flatten_station_records": responses.flatten_station_records,
+    "flatten_weather_hours": responses.flatten_weather_hours,
+    "nonempty_responses": responses.nonempty_responses,
+    "refine_installed": responses.refine_installed,
+    "top_records_per_response": responses.top_records_per_response,
+    "pick_station_record": responses.pick_station_record,
+    "pick_weather_hour": responses.pick_weather_hour,
+    "publish_station_records": responses.publish_station_records,
+    "publish_station_pick": responses.publish_station_pick,
+    "publish_weather_hours": responses.publish_weather_hours,
+    "publish_weather_pick": responses.publish_weather_pick,
+    "station_facets": responses.station_facets,
+    "response_quality_report": responses.response_quality_report,
+    "weather_hour_gaps": responses.weather_hour_gaps,
+    "station_directory_history": responses.station_directory_history,
 }
