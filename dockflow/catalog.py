@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dockflow.plans import feeds, responses
+from dockflow.plans import analytics, feeds, responses
 
 PLANS = {
     "decode_station": feeds.decode_station_messages,
@@ -35,4 +35,29 @@ PLANS = {
     "response_quality_report": responses.response_quality_report,
     "weather_hour_gaps": responses.weather_hour_gaps,
     "station_directory_history": responses.station_directory_history,
+    "dedup_station_polls": analytics.dedup_station_polls,
+    "station_change_log": analytics.station_change_log,
+    "station_empty_sessions": analytics.station_empty_sessions,
+    "station_current_state": analytics.station_current_state,
+    "stale_stations": analytics.stale_stations,
+    "station_hourly_occupancy": analytics.station_hourly_occupancy,
+    "empty_full_readings": analytics.empty_full_readings,
+    "station_daily_summary": analytics.station_daily_summary,
+    "commune_hourly_availability": analytics.commune_hourly_availability,
+    "ebike_share_by_commune": analytics.ebike_share_by_commune,
+    "top_stations_by_day": analytics.top_stations_by_day,
+    "station_rank_per_window": analytics.station_rank_per_window,
+    "invalid_station_readings": analytics.invalid_station_readings,
+    "feed_lag_by_hour": analytics.feed_lag_by_hour,
+    "late_message_report": analytics.late_message_report,
+    "duplicate_payload_report": analytics.duplicate_payload_report,
+    "topic_throughput_by_minute": analytics.topic_throughput_by_minute,
+    "weather_event_time": analytics.weather_event_time,
+    "hourly_bikes_with_weather": analytics.hourly_bikes_with_weather,
+    "weather_hourly_series": analytics.weather_hourly_series,
+    "bikes_weather_correlation": analytics.bikes_weather_correlation,
+    "bikes_weather_linear_model": analytics.bikes_weather_linear_model,
+    "temperature_band_availability": analytics.temperature_band_availability,
+    "latest_result_per_window": analytics.latest_result_per_window,
+    "log_replay_dedupe": analytics.log_replay_dedupe,
 }

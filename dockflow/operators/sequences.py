@@ -60,3 +60,28 @@ def with_next(
     return joined.withColumn(out, F.when(F.col("_rn") == 1, F.col("_carry")).otherwise(F.col(out))).drop(
         "_rn", "_carry", "_bucket", "_value"
     )
+
+
+def with_running_max_before(
+    df: DataFrame, key: Sequence[str], order: Sequence[str], value: Column, bucket: Column, out: str = "running_max"
+) -> DataFrame:
+    """Add ``out``: the greatest ``value`` over earlier rows of the same key (NULL for the first).
+
+    A two-level prefix maximum: within a (key, bucket) window the running
+    maximum of the rows before; across buckets the maximum of all earlier
+    buckets, from a one-row-per-bucket summary. A key with most of the rows is
+    thereby split over as many tasks as it has buckets.
+    """
+    key = list(key)
+    df = df.withColumn("_bucket", bucket).withColumn("_value", value)
+    inner = (
+        Window.partitionBy(*key, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    ranked = df.withColumn("_inner_max", F.max("_value").over(inner))
+    per_bucket = df.groupBy(*key, "_bucket").agg(F.max("_value").alias("_bucket_max"))
+    earlier = Window.partitionBy(*key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_bucket.withColumn("_carry", F.max("_bucket_max").over(earlier)).select(*key, "_bucket", "_carry")
+    joined = ranked.join(carried, [*key, "_bucket"], "left")
+    return joined.withColumn(out, F.greatest(F.col("_inner_max"), F.col("_carry"))).drop(
+        "_inner_max", "_carry", "_bucket", "_value"
+    )

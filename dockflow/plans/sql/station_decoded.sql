@@ -41,6 +41,12 @@ SELECT "partition", "offset", "timestamp" AT TIME ZONE 'UTC' AS "timestamp", val
            ELSE CAST(json_extract(j, '$.nom_arrondissement_communes') AS VARCHAR)
          END
        END AS nom_arrondissement_communes,
+       CASE WHEN obj AND json_type(j, '$.mechanical') IN ('UBIGINT', 'BIGINT')
+                 AND TRY_CAST(j ->> '$.mechanical' AS BIGINT) BETWEEN -2147483648 AND 2147483647
+            THEN CAST(j ->> '$.mechanical' AS INTEGER) END AS mechanical,
+       CASE WHEN obj AND json_type(j, '$.ebike') IN ('UBIGINT', 'BIGINT')
+                 AND TRY_CAST(j ->> '$.ebike' AS BIGINT) BETWEEN -2147483648 AND 2147483647
+            THEN CAST(j ->> '$.ebike' AS INTEGER) END AS ebike,
        obj AS is_object
 FROM (
   SELECT *, coalesce(json_type(j) = 'OBJECT', false) AS obj

@@ -27,7 +27,13 @@ SELECT "partition", "offset", "timestamp" AT TIME ZONE 'UTC' AS "timestamp", val
        CASE WHEN obj AND json_type(j, '$.wind') IN ('UBIGINT', 'BIGINT')
                  AND TRY_CAST(j ->> '$.wind' AS BIGINT) BETWEEN -2147483648 AND 2147483647
             THEN CAST(j ->> '$.wind' AS INTEGER) END AS wind,
-       obj AS is_object
+       obj AS is_object,
+       CASE WHEN obj AND json_type(j, '$.date') = 'VARCHAR' AND json_type(j, '$.hour_data') = 'VARCHAR'
+                 AND regexp_full_match(j ->> '$.date', '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+                 AND regexp_full_match(j ->> '$.hour_data', '[0-9]{1,2}:[0-9]{2}')
+            THEN timezone('Europe/Paris', try_strptime((j ->> '$.date') || ' ' || (j ->> '$.hour_data'), '%Y-%m-%d %H:%M'))
+                 AT TIME ZONE 'UTC'
+       END AS event_time
 FROM (
   SELECT *, coalesce(json_type(j) = 'OBJECT', false) AS obj
   FROM (SELECT *, try(json(decode(value))) AS j FROM weather_feed)

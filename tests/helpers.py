@@ -26,7 +26,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if isinstance(v, pd.Timestamp):
         if v is pd.NaT:
             return None
@@ -58,9 +58,40 @@ def rows_of_duckdb(con, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, [tuple(_norm(x) for x in r) for r in rel.fetchall()]
 
 
+def _exact_part(row):
+    return tuple(None if isinstance(v, float) else v for v in row)
+
+
+def _close(x, y):
+    if isinstance(x, float) and isinstance(y, (int, float)) or isinstance(y, float) and isinstance(x, (int, float)):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    return x == y
+
+
+def _float_key(row):
+    return tuple((v is None, v if isinstance(v, float) else 0.0) for v in row)
+
+
+def _tolerant_equal(a: list[tuple], b: list[tuple]) -> bool:
+    if len(a) != len(b):
+        return False
+    groups: dict = {}
+    for r in a:
+        groups.setdefault(_exact_part(r), [[], []])[0].append(r)
+    for r in b:
+        groups.setdefault(_exact_part(r), [[], []])[1].append(r)
+    for left, right in groups.values():
+        if len(left) != len(right):
+            return False
+        for x, y in zip(sorted(left, key=_float_key), sorted(right, key=_float_key)):
+            if not all((p is None and q is None) or (p is not None and q is not None and _close(p, q)) for p, q in zip(x, y)):
+                return False
+    return True
+
+
 def same_multiset(a: list[tuple], b: list[tuple]) -> tuple[bool, str]:
     ca, cb = Counter(a), Counter(b)
-    if ca == cb:
+    if ca == cb or _tolerant_equal(a, b):
         return True, ""
     only_a = list((ca - cb).elements())[:5]
     only_b = list((cb - ca).elements())[:5]
