@@ -36,10 +36,17 @@ def is_json_object(text: Column, parsed: Column) -> Column:
 
 
 def decode_columns(text: Column, schema: T.StructType, prefix: str = "") -> tuple[list[Column], Column]:
-    """Typed field columns and the is-object flag for JSON ``text``."""
+    """Typed field columns and the is-object flag for JSON ``text``.
+
+    Each field is gated on the flag. The parse already yields NULL fields for
+    text that is not an object, but the gate also keeps the optimizer from
+    folding a struct of all the fields back into the parse result, which is
+    NULL (not a struct of NULLs) for empty text.
+    """
     parsed = parse_json_text(text, schema)
-    fields = [parsed[f.name].alias(prefix + f.name) for f in schema.fields]
-    return fields, is_json_object(text, parsed)
+    flag = is_json_object(text, parsed)
+    fields = [F.when(flag, parsed[f.name]).alias(prefix + f.name) for f in schema.fields]
+    return fields, flag
 
 
 def encode_json(fields: list[str]) -> Column:

@@ -32,6 +32,11 @@ def decode_weather_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather(spark, data_dir)
 
 
+def stations_with_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded station messages with their arrival time and an is_object flag."""
+    return stations(spark, data_dir, keep=("partition", "offset", "timestamp"), with_flag=True)
+
+
 def paris_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded station messages whose commune is exactly Paris."""
     return in_commune(stations(spark, data_dir))

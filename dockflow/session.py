@@ -35,3 +35,30 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new folder for one run of ``name`` under the shared checkpoint folder."""
     return f"{checkpoint_root(spark).rstrip('/')}/dockflow/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_to_executors(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, as ``--py-files`` would.
+
+    Needed only by steps that run Python on executors (the document sink).
+    The package is zipped once per Spark context and added with ``addPyFile``,
+    which copies it to every executor.
+    """
+    import os
+    import shutil
+
+    import dockflow
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(dockflow.__file__))
+    staging = tempfile.mkdtemp(prefix="dockflow-py-")
+    archive = shutil.make_archive(
+        os.path.join(staging, "dockflow"), "zip", root_dir=os.path.dirname(package_dir), base_dir="dockflow"
+    )
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))
