@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dockflow.plans import analytics, feeds, responses
+from dockflow.plans import analytics, approx, feeds, models, responses
 
 PLANS = {
     "decode_station": feeds.decode_station_messages,
@@ -60,4 +60,10 @@ PLANS = {
     "temperature_band_availability": analytics.temperature_band_availability,
     "latest_result_per_window": analytics.latest_result_per_window,
     "log_replay_dedupe": analytics.log_replay_dedupe,
+    "approx_distinct_stations_by_window": approx.approx_distinct_stations_by_window,
+    "approx_bike_quantiles_by_hour": approx.approx_bike_quantiles_by_hour,
+    "approx_feed_lag_quantiles": approx.approx_feed_lag_quantiles,
+    "approx_top_stations": approx.approx_top_stations,
+    "station_profile_clusters": models.station_profile_clusters,
+    "availability_forecast_model": models.availability_forecast_model,
 }
