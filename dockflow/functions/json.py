@@ -9,7 +9,9 @@ fields. All of it stays inside the JVM and whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,3 +57,21 @@ def encode_json(fields: list[str]) -> Column:
     Timestamps are ISO-8601 text with microseconds and an explicit offset.
     """
     return F.to_json(F.struct(*[F.col(f) for f in fields]), JSON_WRITE_OPTIONS)
+
+
+def decode_frame(
+    df: DataFrame, text: Column, schema: T.StructType, keep: Sequence[str] = (), with_flag: bool = False
+) -> DataFrame:
+    """``keep`` columns plus the typed fields of JSON ``text``, parsed exactly once per row.
+
+    The parse sits in its own projection and the fields come out of a
+    one-element ``inline`` generator. Filters on the fields therefore stay
+    above the generator: Catalyst cannot push them below it, which would copy
+    the parse into the filter and run it twice per row.
+    """
+    step = df.select(*[F.col(c) for c in keep], text.alias("_text"), parse_json_text(text, schema).alias("_parsed"))
+    parsed = F.col("_parsed")
+    flag = parsed.isNotNull() & (parsed[CORRUPT_COLUMN].isNull() | F.json_object_keys(F.col("_text")).isNotNull())
+    fields = [F.when(flag, parsed[f.name]).alias(f.name) for f in schema.fields]
+    extra = [flag.alias("is_object")] if with_flag else []
+    return step.select(*[F.col(c) for c in keep], F.inline(F.array(F.struct(*fields, *extra))))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dockflow.functions.json import decode_columns, encode_json, is_json_object, parse_json_text
+from dockflow.functions.json import decode_frame, encode_json, is_json_object, parse_json_text
 from dockflow.schemas import JSON_READ_OPTIONS, STATION_SCHEMA, STATION_WIDE_SCHEMA, WEATHER_SCHEMA
 
 
@@ -41,10 +41,7 @@ def decode_messages(
     fields. With ``with_flag`` an ``is_object`` column tells which values were
     JSON objects.
     """
-    text = message_text(F.col("value"))
-    fields, flag = decode_columns(text, schema)
-    extra = [flag.alias("is_object")] if with_flag else []
-    return feed.select(*[F.col(c) for c in keep], *fields, *extra)
+    return decode_frame(feed, message_text(F.col("value")), schema, keep, with_flag)
 
 
 def decode_station(feed: DataFrame, keep: Sequence[str] = ("partition", "offset"), with_flag: bool = False) -> DataFrame:
@@ -112,12 +109,13 @@ def flatten_records(
     records = drop_empty(parse_records(responses, keep), "records")
     exploded = records.select(*[F.col(c) for c in keep], F.posexplode("records").alias("pos", "record"))
     record_schema = T.StructType([T.StructField("fields", schema)])
-    parsed = F.from_json(F.col("record"), record_schema, JSON_READ_OPTIONS)
-    return exploded.select(
+    parsed = exploded.select(
         *[F.col(c) for c in keep],
         F.col("pos").cast("int").alias("pos"),
-        *[parsed["fields"][f.name].alias(f.name) for f in schema.fields],
+        F.from_json(F.col("record"), record_schema, JSON_READ_OPTIONS)["fields"].alias("_fields"),
     )
+    fields = F.struct(*[F.col("_fields")[f.name].alias(f.name) for f in schema.fields])
+    return parsed.select(*[F.col(c) for c in keep], "pos", F.inline(F.array(fields)))
 
 
 def numbered_entries(hours: Column, prefix: str = "hour") -> Column:
@@ -150,12 +148,13 @@ def flatten_numbered(
     """
     hours = drop_empty(parse_hours(responses, keep), root)
     exploded = hours.select(*[F.col(c) for c in keep], F.explode(numbered_entries(F.col(root), prefix)).alias("e"))
-    parsed = F.from_json(F.col("e.entry"), schema, JSON_READ_OPTIONS)
-    return exploded.select(
+    parsed = exploded.select(
         *[F.col(c) for c in keep],
         F.col("e.pos").alias("pos"),
-        *[parsed[f.name].alias(f.name) for f in schema.fields],
+        F.from_json(F.col("e.entry"), schema, JSON_READ_OPTIONS).alias("_entry"),
     )
+    fields = F.struct(*[F.col("_entry")[f.name].alias(f.name) for f in schema.fields])
+    return parsed.select(*[F.col(c) for c in keep], "pos", F.inline(F.array(fields)))
 
 
 def refine(df: DataFrame, **equals: str) -> DataFrame:

@@ -11,6 +11,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer splits than the session's parallelism.
+
+    A small landed table may be a single Parquet row group, which Spark reads
+    in one task; the per-message JSON parse that follows would then run on one
+    core. Large inputs have many more splits than cores and pass unchanged,
+    so no shuffle is added where the data is big.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A landed table ``name`` of ``data_dir`` (Parquet, columns pruned by the plan)."""
     return spark.read.parquet(table_path(data_dir, name))
@@ -18,9 +32,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A landed topic table (station_feed, weather_feed) with its fixed schema."""
-    return spark.read.schema(TOPIC_SCHEMA).parquet(table_path(data_dir, name))
+    return spread_small_input(spark.read.schema(TOPIC_SCHEMA).parquet(table_path(data_dir, name)))
 
 
 def read_responses(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A landed response table (station_responses, weather_responses)."""
-    return spark.read.schema(RESPONSE_SCHEMA).parquet(table_path(data_dir, name))
+    return spread_small_input(spark.read.schema(RESPONSE_SCHEMA).parquet(table_path(data_dir, name)))

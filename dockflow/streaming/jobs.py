@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dockflow.functions.json import decode_columns
+from dockflow.operators.ingest import decode_messages
 from dockflow.operators.joins import bikes_and_weather
 from dockflow.operators.windows import bike_availability, flat_window, labelled, weather_summary
 from dockflow.schemas import STATION_SCHEMA, STATION_TOPIC, WEATHER_SCHEMA, WEATHER_TOPIC
@@ -80,8 +80,7 @@ def station_stream(spark: SparkSession, settings: StreamSettings, delay: str | N
     """Decoded station messages as a stream, watermarked on duedate."""
     use_utc(spark)
     msgs = _topic(spark, settings, STATION_TOPIC)
-    fields, _ = decode_columns(msgs["value"].cast("string"), STATION_SCHEMA)
-    df = msgs.select("partition", "offset", "timestamp", *fields)
+    df = decode_messages(msgs, STATION_SCHEMA, keep=("partition", "offset", "timestamp"))
     return df.withWatermark("duedate", delay) if delay else df
 
 
@@ -89,8 +88,7 @@ def weather_stream(spark: SparkSession, settings: StreamSettings, delay: str | N
     """Decoded weather messages as a stream, watermarked on date."""
     use_utc(spark)
     msgs = _topic(spark, settings, WEATHER_TOPIC)
-    fields, _ = decode_columns(msgs["value"].cast("string"), WEATHER_SCHEMA)
-    df = msgs.select("partition", "offset", "timestamp", *fields)
+    df = decode_messages(msgs, WEATHER_SCHEMA, keep=("partition", "offset", "timestamp"))
     return df.withWatermark("date", delay) if delay else df
 
 
@@ -205,8 +203,7 @@ def start_landing(spark: SparkSession, settings: StreamSettings, kind: str = "st
     schema = STATION_SCHEMA if kind == "station" else WEATHER_SCHEMA
     topic = STATION_TOPIC if kind == "station" else WEATHER_TOPIC
     msgs = _topic(spark, settings, topic)
-    fields, flag = decode_columns(msgs["value"].cast("string"), schema)
-    decoded = msgs.select("partition", "offset", "timestamp", "value", *fields, flag.alias("is_object"))
+    decoded = decode_messages(msgs, schema, keep=("partition", "offset", "timestamp", "value"), with_flag=True)
     out = settings.output.rstrip("/")
     sink = LandingSink(f"{out}/messages", f"{out}/quarantine", [f.name for f in schema.fields])
     return _start(decoded, sink, "append", settings)
