@@ -10,7 +10,9 @@ before (or after) it, taken from a one-row-per-bucket summary that is
 combined map-side. The summary is small (keys x buckets) and is joined back
 on (key, bucket), the same keys the window already shuffled on.
 
-The order columns must identify a row within its key.
+The order columns must identify a row within its key. Each helper reads its
+input twice (rows and summary), so the input is first written once to the
+session's checkpoint folder (narrow rows only) rather than recomputed.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockflow.session import materialize
+
 
 def _order_struct(order: Sequence[str]) -> Column:
     return F.struct(*[F.col(c) for c in order])
@@ -30,7 +34,7 @@ def with_previous(
 ) -> DataFrame:
     """Add ``out``: ``value`` of the previous row of the same key (NULL for the first)."""
     key = list(key)
-    df = df.withColumn("_bucket", bucket).withColumn("_value", value)
+    df = materialize(df.withColumn("_bucket", bucket).withColumn("_value", value))
     inner = Window.partitionBy(*key, "_bucket").orderBy(*order)
     ranked = df.withColumn(out, F.lag("_value").over(inner)).withColumn("_rn", F.row_number().over(inner))
     last = df.groupBy(*key, "_bucket").agg(F.max_by("_value", _order_struct(order)).alias("_edge"))
@@ -48,7 +52,7 @@ def with_next(
 ) -> DataFrame:
     """Add ``out``: ``value`` of the next row of the same key (NULL for the last)."""
     key = list(key)
-    df = df.withColumn("_bucket", bucket).withColumn("_value", value)
+    df = materialize(df.withColumn("_bucket", bucket).withColumn("_value", value))
     inner = Window.partitionBy(*key, "_bucket").orderBy(*order)
     desc = Window.partitionBy(*key, "_bucket").orderBy(*[F.col(c).desc() for c in order])
     ranked = df.withColumn(out, F.lead("_value").over(inner)).withColumn("_rn", F.row_number().over(desc))
@@ -73,7 +77,7 @@ def with_running_max_before(
     thereby split over as many tasks as it has buckets.
     """
     key = list(key)
-    df = df.withColumn("_bucket", bucket).withColumn("_value", value)
+    df = materialize(df.withColumn("_bucket", bucket).withColumn("_value", value))
     inner = (
         Window.partitionBy(*key, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     )

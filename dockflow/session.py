@@ -62,3 +62,14 @@ def ship_to_executors(spark: SparkSession) -> None:
     )
     sc.addPyFile(archive)
     _SHIPPED.add(id(sc))
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
+
+    For inputs that a plan reads more than once: the expensive lineage (scan,
+    JSON decode, deduplication) runs once, and a lost executor re-reads the
+    checkpoint instead of recomputing it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
