@@ -66,4 +66,5 @@ PLANS = {
     "approx_top_stations": approx.approx_top_stations,
     "station_profile_clusters": models.station_profile_clusters,
     "availability_forecast_model": models.availability_forecast_model,
+    "quarantined_station_readings": analytics.quarantined_station_readings,
 }

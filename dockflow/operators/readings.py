@@ -41,16 +41,23 @@ def dedup_polls(readings: DataFrame, carry: Sequence[str] = READING_FIELDS) -> D
     )
 
 
-def latest_per_station(readings: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """The newest reading per station: greatest duedate, then timestamp, partition, offset."""
+def latest_per_station(readings: DataFrame, fields: Sequence[str], keep_order: bool = False) -> DataFrame:
+    """The newest reading per station: greatest duedate, then timestamp, partition, offset.
+
+    With ``keep_order`` the timestamp, partition and offset of the kept
+    message are returned too, so the result can be merged again.
+    """
     newest = F.max(F.struct("duedate", "timestamp", "partition", "offset", *fields)).alias("newest")
     grouped = (
         readings.filter(F.col("stationcode").isNotNull() & F.col("duedate").isNotNull())
         .groupBy("stationcode")
         .agg(newest)
     )
+    order = ["timestamp", "partition", "offset"] if keep_order else []
     return grouped.select(
-        "stationcode", F.col("newest.duedate").alias("duedate"), *[F.col(f"newest.{c}").alias(c) for c in fields]
+        "stationcode",
+        F.col("newest.duedate").alias("duedate"),
+        *[F.col(f"newest.{c}").alias(c) for c in [*fields, *order]],
     )
 
 

@@ -209,6 +209,16 @@ def start_landing(spark: SparkSession, settings: StreamSettings, kind: str = "st
     return _start(decoded, sink, "append", settings)
 
 
+def start_station_state(spark: SparkSession, settings: StreamSettings) -> StreamingQuery:
+    """Maintain the newest reading per station in a versioned table under ``settings.output``."""
+    from dockflow.streaming.merge import StateMergeSink
+
+    stations = station_stream(spark, settings, delay=None).filter(
+        F.col("stationcode").isNotNull() & F.col("duedate").isNotNull()
+    )
+    return _start(stations, StateMergeSink(settings.output), "append", settings)
+
+
 JOBS = {
     "bikes_window_console": lambda spark, s: start_bikes_window(spark, s, "console"),
     "bikes_window_jsonl": lambda spark, s: start_bikes_window(spark, s, "jsonl"),
@@ -220,6 +230,7 @@ JOBS = {
     "bikes_weather_join_console": start_bikes_weather_join,
     "land_station_messages": lambda spark, s: start_landing(spark, s, "station"),
     "land_weather_messages": lambda spark, s: start_landing(spark, s, "weather"),
+    "station_state": start_station_state,
 }
 
 
