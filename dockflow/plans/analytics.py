@@ -15,7 +15,7 @@ from dockflow.functions.time import hour_start, local_wall_time_to_instant, minu
 from dockflow.operators.readings import READING_FIELDS, dedup_polls, invalid_reason, latest_per_station
 from dockflow.operators.sequences import with_next, with_previous, with_running_max_before
 from dockflow.operators.windows import in_commune, time_window
-from dockflow.plans.inputs import feed, stations, table, weather
+from dockflow.plans.inputs import feed, stations, table
 from dockflow.schemas import STATION_FIELDS
 
 TIMED = ("partition", "offset", "timestamp")

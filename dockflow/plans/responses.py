@@ -101,7 +101,7 @@ def publish_station_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_station_pick(spark: SparkSession, data_dir: str, pos: int = 10) -> DataFrame:
-    """The one station message per response the reference producer publishes: rank ``pos``."""
+    """The one station message a single-pick producer publishes per response: the record at rank ``pos``."""
     ranked = refined_ranked_records(responses(spark, data_dir, STATION))
     return pick_position(ranked, pos).select("response_id", *STATION_FIELDS)
 
@@ -112,7 +112,7 @@ def publish_weather_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_weather_pick(spark: SparkSession, data_dir: str, pos: int = 10) -> DataFrame:
-    """The one weather message per response the reference producer publishes: hour11."""
+    """The one weather message a single-pick producer publishes per response: hour11."""
     return pick_weather_hour(spark, data_dir, pos)
 
 

@@ -159,7 +159,7 @@ def start_weather_window(spark: SparkSession, settings: StreamSettings, sink: st
 def start_bikes_weather_join(spark: SparkSession, settings: StreamSettings) -> StreamingQuery:
     """Join both streams on equal event time, aggregate per window, print closed windows (append).
 
-    Only the weather stream carries a watermark, as in the original job; it
+    Only the weather stream carries a watermark; through the equality on time it
     bounds the join state of both sides and closes the windows.
     """
     stations = station_stream(spark, settings, delay=None)

@@ -16,7 +16,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dockflow.operators.readings import READING_FIELDS, latest_per_station
 
