@@ -40,12 +40,22 @@ def work_dir(spark: SparkSession, name: str) -> str:
 _SHIPPED: set[int] = set()
 
 
+def _importable_on_executors(spark: SparkSession) -> bool:
+    def probe(_):
+        import importlib.util
+
+        yield importlib.util.find_spec("dockflow") is not None
+
+    return bool(spark.sparkContext.parallelize([0], 1).mapPartitions(probe).first())
+
+
 def ship_to_executors(spark: SparkSession) -> None:
-    """Make this package importable by Python workers, as ``--py-files`` would.
+    """Make this package importable by Python workers when it is not installed there.
 
     Needed only by steps that run Python on executors (the document sink).
-    The package is zipped once per Spark context and added with ``addPyFile``,
-    which copies it to every executor.
+    A one-task probe checks whether workers can import the package; if not,
+    it is zipped once per Spark context on the driver and added with
+    ``addPyFile``, which copies it to every executor as ``--py-files`` would.
     """
     import os
     import shutil
@@ -55,6 +65,9 @@ def ship_to_executors(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if id(sc) in _SHIPPED:
         return
+    if _importable_on_executors(spark):
+        _SHIPPED.add(id(sc))
+        return
     package_dir = os.path.dirname(os.path.abspath(dockflow.__file__))
     staging = tempfile.mkdtemp(prefix="dockflow-py-")
     archive = shutil.make_archive(

@@ -39,6 +39,10 @@ WEATHER_DELAY = "10 minutes"
 WEATHER_LOG_DELAY = "5 minutes"
 JOIN_DELAY = "5 minutes"
 
+# State store for long-running jobs: keeps window and join state on local disk
+# instead of the executor heap. Fixed by the checkpoint of the first start.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass
 class StreamSettings:
@@ -266,7 +270,11 @@ def main(argv: list[str] | None = None) -> None:
         trigger={"processingTime": args.processing_time} if args.processing_time else {},
         query_name=args.job,
     )
-    spark = SparkSession.builder.appName(f"dockflow-{args.job}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"dockflow-{args.job}")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+        .getOrCreate()
+    )
     JOBS[args.job](spark, settings).awaitTermination()
 
 
