@@ -200,6 +200,11 @@ def quarantined_station_readings(spark: SparkSession, data_dir: str) -> DataFram
     ).filter(F.col("reason").isNotNull())
 
 
+def write_quarantine(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Write the invalid station messages (raw value and first rule broken) to a Parquet table."""
+    quarantined_station_readings(spark, data_dir).write.mode("overwrite").parquet(path)
+
+
 def feed_lag_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delay between a station update and its message, per UTC hour of arrival."""
     rows = stations(spark, data_dir, keep=TIMED).filter(F.col("duedate").isNotNull())

@@ -231,3 +231,31 @@ def station_directory_history(spark: SparkSession, data_dir: str) -> DataFrame:
         "capacity",
         "nom_arrondissement_communes",
     )
+
+
+def publish(rows: DataFrame, topic: str, fields: list[str], target: str = "kafka", **where) -> None:
+    """Publish each row as one unkeyed UTF-8 JSON message of ``fields`` (in order, nulls kept)."""
+    from dockflow.operators.ingest import encode_messages
+    from dockflow.sources.topics import write_topic
+
+    write_topic(encode_messages(rows, fields), topic, target, **where)
+
+
+def publish_station_messages(
+    spark: SparkSession, data_dir: str, target: str = "kafka", pick: int | None = None, **where
+) -> None:
+    """Publish the refined, ranked station records (or only rank ``pick``) to the station topic."""
+    from dockflow.schemas import STATION_TOPIC
+
+    rows = publish_station_records(spark, data_dir) if pick is None else publish_station_pick(spark, data_dir, pick)
+    publish(rows, STATION_TOPIC, STATION_FIELDS, target, **where)
+
+
+def publish_weather_messages(
+    spark: SparkSession, data_dir: str, target: str = "kafka", pick: int | None = None, **where
+) -> None:
+    """Publish every numbered hour (or only position ``pick``) of the weather responses to the weather topic."""
+    from dockflow.schemas import WEATHER_TOPIC
+
+    rows = publish_weather_hours(spark, data_dir) if pick is None else publish_weather_pick(spark, data_dir, pick)
+    publish(rows, WEATHER_TOPIC, WEATHER_FIELDS, target, **where)

@@ -85,7 +85,7 @@ def station_stream(spark: SparkSession, settings: StreamSettings, delay: str | N
     use_utc(spark)
     msgs = _topic(spark, settings, STATION_TOPIC)
     df = decode_messages(msgs, STATION_SCHEMA, keep=("partition", "offset", "timestamp"))
-    return df.withWatermark("duedate", delay) if delay else df
+    return with_lateness(df, "duedate", delay) if delay else df
 
 
 def weather_stream(spark: SparkSession, settings: StreamSettings, delay: str | None = WEATHER_DELAY) -> DataFrame:
@@ -93,22 +93,45 @@ def weather_stream(spark: SparkSession, settings: StreamSettings, delay: str | N
     use_utc(spark)
     msgs = _topic(spark, settings, WEATHER_TOPIC)
     df = decode_messages(msgs, WEATHER_SCHEMA, keep=("partition", "offset", "timestamp"))
-    return df.withWatermark("date", delay) if delay else df
+    return with_lateness(df, "date", delay) if delay else df
 
 
-def _start(result: DataFrame, sink, mode: str, settings: StreamSettings) -> StreamingQuery:
-    writer = (
-        result.writeStream.outputMode(mode)
-        .foreachBatch(sink)
-        .option("checkpointLocation", settings.checkpoint)
-    )
-    if settings.query_name:
-        writer = writer.queryName(settings.query_name)
-    if settings.trigger:
-        writer = writer.trigger(**settings.trigger)
+def with_lateness(df: DataFrame, time: str, delay: str) -> DataFrame:
+    """Event-time watermark: input older than the newest time minus ``delay`` may be dropped.
+
+    In update and append modes late input to closed windows is dropped and
+    closed windows leave the state; complete mode keeps everything.
+    """
+    return df.withWatermark(time, delay)
+
+
+def start_stream(
+    result: DataFrame,
+    sink,
+    mode: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    query_name: str | None = None,
+) -> StreamingQuery:
+    """Start ``result`` in output ``mode``, handing each (batch, batch_id) to ``sink``.
+
+    ``trigger`` takes the keyword of ``DataStreamWriter.trigger`` (for example
+    ``{"processingTime": "10 seconds"}`` or ``{"availableNow": True}``); the
+    default runs micro-batches back to back. The checkpoint makes the query
+    resume after its last committed batch.
+    """
+    writer = result.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
+    if query_name:
+        writer = writer.queryName(query_name)
+    if trigger:
+        writer = writer.trigger(**trigger)
     return writer.start()
 
 
+def _start(result: DataFrame, sink, mode: str, settings: StreamSettings) -> StreamingQuery:
+    return start_stream(result, sink, mode, settings.checkpoint, settings.trigger, settings.query_name)
+
+
 def _documents(settings: StreamSettings):
     if settings.collection_factory is not None:
         return settings.collection_factory

@@ -146,3 +146,13 @@ def test_decode_cases(spark, tmp_dir):
     for (text, due, cap, code), (g_due, g_cap, g_code, g_obj) in zip(DECODE_CASES, rows):
         assert (g_due, g_cap, g_code) == (due, cap, code), text
         assert g_obj == (text is not None and text.startswith("{") and text.count("{") == text.count("}")), text
+
+
+def test_quarantine_table_holds_raw_invalid_messages(spark, golden, tmp_dir):
+    from dockflow.plans import analytics
+
+    out = f"{tmp_dir}/quarantine"
+    analytics.write_quarantine(spark, golden, out)
+    rows = {r["offset"]: r for r in spark.read.parquet(out).collect()}
+    assert rows[9]["reason"] == "not_object" and bytes(rows[9]["value"]) == b"{not json"
+    assert rows[8]["reason"] == "no_time"
