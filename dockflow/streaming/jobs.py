@@ -246,6 +246,28 @@ def start_station_state(spark: SparkSession, settings: StreamSettings) -> Stream
     return _start(stations, StateMergeSink(settings.output), "append", settings)
 
 
+def start_directory_history(spark: SparkSession, settings: StreamSettings) -> StreamingQuery:
+    """Maintain the versioned station directory from landed station responses.
+
+    ``settings.station_path`` is the folder of landed response files;
+    ``settings.output`` holds the record store and the history versions.
+    """
+    from dockflow.operators.ingest import station_records
+    from dockflow.sources.responses import read_response_files
+    from dockflow.streaming.merge import HistoryMergeSink
+
+    use_utc(spark)
+    responses = read_response_files(spark, settings.station_path, streaming=True, options=_file_options(settings))
+    records = station_records(responses, wide=True, keep=("response_id", "fetched_at")).filter(
+        F.col("stationcode").isNotNull() & F.col("duedate").isNotNull()
+    )
+    return _start(records, HistoryMergeSink(settings.output), "append", settings)
+
+
+def _file_options(settings: StreamSettings) -> dict:
+    return {"maxFilesPerTrigger": str(settings.max_files_per_trigger)} if settings.max_files_per_trigger else {}
+
+
 JOBS = {
     "bikes_window_console": lambda spark, s: start_bikes_window(spark, s, "console"),
     "bikes_window_jsonl": lambda spark, s: start_bikes_window(spark, s, "jsonl"),
@@ -258,6 +280,7 @@ JOBS = {
     "land_station_messages": lambda spark, s: start_landing(spark, s, "station"),
     "land_weather_messages": lambda spark, s: start_landing(spark, s, "weather"),
     "station_state": start_station_state,
+    "station_directory_history": start_directory_history,
 }
 
 
