@@ -3,7 +3,8 @@
 Readings are paired when the weather time equals the station time to the
 microsecond. The pairs themselves are many-to-many (m station rows and n
 weather rows at one instant give m * n pairs), which is what
-:func:`join_on_time` returns.
+:func:`join_on_time` returns; instants with very many pairs are split over
+several tasks by salting.
 
 The windowed aggregate over the pairs does not need the pairs: a station
 reading's bikes are counted once per weather partner, and a weather reading's
@@ -22,15 +23,73 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockflow.functions.time import day_label
+from dockflow.session import materialize
 from dockflow.operators.windows import COMMUNE, SIZE, SLIDE, flat_window, in_commune, time_window
 
 
-def join_on_time(stations: DataFrame, weather: DataFrame, commune: str = COMMUNE) -> DataFrame:
+# An instant whose pairs exceed this count is split over several tasks.
+HOT_PAIRS = 2_000_000
+# Station rows of a hot instant handled by one task.
+ROWS_PER_SPLIT = 50_000
+# Hot instants are broadcast only while there are at most this many of them.
+MAX_HOT_KEYS = 100_000
+
+
+def hot_instants(
+    s: DataFrame, w: DataFrame, hot_pairs: int = HOT_PAIRS, rows_per_split: int = ROWS_PER_SPLIT
+) -> DataFrame:
+    """Instants with at least ``hot_pairs`` pairs and the number of splits each gets.
+
+    Exact per-instant counts on both sides, combined map-side; the result has
+    one row per hot instant.
+    """
+    sc = s.groupBy("duedate").agg(F.count(F.lit(1)).alias("m"))
+    wc = w.groupBy("date").agg(F.count(F.lit(1)).alias("n"))
+    pairs = sc.join(wc, sc["duedate"] == wc["date"]).filter(F.col("m") * F.col("n") >= hot_pairs)
+    return pairs.select(
+        F.col("duedate").alias("_hot_time"),
+        F.ceil(F.col("m") / F.lit(rows_per_split)).cast("int").alias("_splits"),
+    )
+
+
+def _salted_join(s: DataFrame, w: DataFrame, hot: DataFrame) -> DataFrame:
+    """Join with each hot instant's station rows spread over its splits and its weather rows copied to each."""
+    hot_b = F.broadcast(hot)
+    s = s.join(hot_b, s["duedate"] == hot_b["_hot_time"], "left")
+    salt = F.when(
+        F.col("_splits").isNotNull(),
+        F.pmod(F.xxhash64("station_partition", "station_offset"), F.col("_splits")),
+    ).otherwise(F.lit(0))
+    s = s.withColumn("_salt", salt.cast("int")).drop("_hot_time", "_splits")
+    w = w.join(hot_b, w["date"] == hot_b["_hot_time"], "left")
+    copies = F.sequence(F.lit(0), F.coalesce(F.col("_splits"), F.lit(1)) - 1)
+    w = w.withColumn("_salt", F.explode(copies)).drop("_hot_time", "_splits")
+    return s.join(w, (s["duedate"] == w["date"]) & (s["_salt"] == w["_salt"]), "inner")
+
+
+def join_on_time(
+    stations: DataFrame,
+    weather: DataFrame,
+    commune: str = COMMUNE,
+    hot_pairs: int = HOT_PAIRS,
+    rows_per_split: int = ROWS_PER_SPLIT,
+    max_hot_keys: int = MAX_HOT_KEYS,
+) -> DataFrame:
     """Every (station, weather) pair with weather.date == station.duedate.
 
     Stations are cut to ``commune`` first. NULL times never match. Columns:
     station_partition, station_offset, weather_partition, weather_offset,
     duedate, numbikesavailable, temperature, wind.
+
+    Instants with at least ``hot_pairs`` pairs (midnight collects every
+    bare-day weather reading) are split: their station rows get a
+    deterministic salt in 0..splits-1 and their weather rows are copied once
+    per salt, so no task builds more than ``rows_per_split`` station rows'
+    pairs of one instant. The hot-instant table is broadcast only when it has
+    at most ``max_hot_keys`` rows; otherwise the plain join runs and Spark's
+    adaptive skew-join splitting applies. The narrow inputs are written once
+    to the checkpoint folder so the counting pass does not decode the feeds
+    again. Batch input only; streams use the plain join.
     """
     s = in_commune(stations, commune).filter(F.col("duedate").isNotNull()).select(
         F.col("partition").alias("station_partition"),
@@ -45,7 +104,16 @@ def join_on_time(stations: DataFrame, weather: DataFrame, commune: str = COMMUNE
         "temperature",
         "wind",
     )
-    return s.join(w, s["duedate"] == w["date"], "inner").select(
+    joined = None
+    if not (s.isStreaming or w.isStreaming):
+        s, w = materialize(s), materialize(w)
+        hot = hot_instants(s, w, hot_pairs, rows_per_split)
+        n_hot = hot.count()
+        if 0 < n_hot <= max_hot_keys:
+            joined = _salted_join(s, w, hot)
+    if joined is None:
+        joined = s.join(w, s["duedate"] == w["date"], "inner")
+    return joined.select(
         "station_partition",
         "station_offset",
         "weather_partition",

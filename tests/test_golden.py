@@ -156,3 +156,23 @@ def test_quarantine_table_holds_raw_invalid_messages(spark, golden, tmp_dir):
     rows = {r["offset"]: r for r in spark.read.parquet(out).collect()}
     assert rows[9]["reason"] == "not_object" and bytes(rows[9]["value"]) == b"{not json"
     assert rows[8]["reason"] == "no_time"
+
+
+def test_hot_instants_are_split_without_changing_the_pairs(spark, tmp_dir):
+    from dockflow.operators.joins import join_on_time
+    from dockflow.plans.inputs import stations, weather
+
+    hot_time = "2024-01-01T00:00:00Z"
+    st_rows = [_station(hot_time, i, code=str(i)) for i in range(30)] + [_station("2024-01-01T10:00:00Z", 1)]
+    we_rows = [{"date": "2024-1-1", "temperature": t, "wind": 1} for t in range(7)] + [
+        {"date": "2024-01-01T10:00:00Z", "temperature": 3, "wind": 2}
+    ]
+    _feed(spark, tmp_dir, "station_feed", st_rows, "velib_data")
+    _feed(spark, tmp_dir, "weather_feed", we_rows, "meteo_data")
+    s, w = stations(spark, tmp_dir), weather(spark, tmp_dir)
+    plain = join_on_time(s, w, hot_pairs=10**9)
+    split = join_on_time(s, w, hot_pairs=100, rows_per_split=4)
+    assert split.count() == 30 * 7 + 1
+    ok, why = same_multiset(rows_of_spark(split), rows_of_spark(plain))
+    assert ok, why
+    assert "xxhash64" in split._jdf.queryExecution().executedPlan().toString()
