@@ -70,28 +70,32 @@ def drop_empty(df: DataFrame, container: str) -> DataFrame:
     return df.filter(F.col(container).isNotNull() & (F.size(F.col(container)) > 0))
 
 
-def parse_records(responses: DataFrame, keep: Sequence[str] = ("response_id",)) -> DataFrame:
+def _parse_container(
+    responses: DataFrame, schema: T.StructType, container: str, keep: Sequence[str], with_flag: bool
+) -> DataFrame:
+    body = F.col("body")
+    parsed = parse_json_text(body, schema)
+    flag = is_json_object(body, parsed)
+    extra = [flag.alias("is_object")] if with_flag else []
+    return responses.select(*[F.col(c) for c in keep], F.when(flag, parsed[container]).alias(container), *extra)
+
+
+def parse_records(
+    responses: DataFrame, keep: Sequence[str] = ("response_id",), with_flag: bool = False
+) -> DataFrame:
     """Each station body's ``records`` array as raw JSON text per record.
 
     Records stay text here so that one record with a wrong-typed field cannot
-    null the whole array; each is decoded on its own afterwards.
+    null the whole array; each is decoded on its own afterwards. With
+    ``with_flag`` an ``is_object`` column tells whether the body is a JSON
+    object, from the same single parse.
     """
-    body = F.col("body")
-    parsed = parse_json_text(body, _RECORDS_TEXT)
-    return responses.select(
-        *[F.col(c) for c in keep],
-        F.when(is_json_object(body, parsed), parsed["records"]).alias("records"),
-    )
+    return _parse_container(responses, _RECORDS_TEXT, "records", keep, with_flag)
 
 
-def parse_hours(responses: DataFrame, keep: Sequence[str] = ("response_id",)) -> DataFrame:
-    """Each weather body's ``hour_hour`` object as a map of key to raw entry text."""
-    body = F.col("body")
-    parsed = parse_json_text(body, _HOURS_TEXT)
-    return responses.select(
-        *[F.col(c) for c in keep],
-        F.when(is_json_object(body, parsed), parsed["hour_hour"]).alias("hour_hour"),
-    )
+def parse_hours(responses: DataFrame, keep: Sequence[str] = ("response_id",), with_flag: bool = False) -> DataFrame:
+    """Each weather body's ``hour_hour`` object as a map of key to raw entry text (see :func:`parse_records`)."""
+    return _parse_container(responses, _HOURS_TEXT, "hour_hour", keep, with_flag)
 
 
 def flatten_records(

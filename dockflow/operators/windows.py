@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockflow.functions.time import day_label, day_of
+from dockflow.functions.time import day_label, day_of, window_labels
 
 SIZE = "10 minutes"
 SLIDE = "5 minutes"
@@ -110,7 +110,5 @@ def weather_summary(
 
 def labelled(summary: DataFrame) -> DataFrame:
     """A weather summary keyed by text: window bounds as 'yyyy-MM-dd HH:mm:ss'."""
-    from dockflow.functions.time import window_labels
-
     rest = [c for c in summary.columns if c != "window"]
     return summary.select(*window_labels(F.col("window")), *rest)

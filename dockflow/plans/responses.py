@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from dockflow.operators.ingest import (
     drop_empty,
+    encode_messages,
     flatten_numbered,
     parse_hours,
     parse_records,
@@ -19,7 +20,8 @@ from dockflow.operators.ingest import (
 )
 from dockflow.operators.sequences import with_next, with_previous
 from dockflow.plans.inputs import responses
-from dockflow.schemas import STATION_FIELDS, WEATHER_FIELDS
+from dockflow.schemas import STATION_FIELDS, STATION_TOPIC, WEATHER_FIELDS, WEATHER_TOPIC
+from dockflow.sources.topics import write_topic
 
 STATION = "station_responses"
 WEATHER = "weather_responses"
@@ -156,25 +158,21 @@ def _lacks_any(entry_text, fields):
 
 def response_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per response: is the body a JSON object, how many entries, how many lack a message field."""
-    st = parse_records(responses(spark, data_dir, STATION), keep=("response_id", "http_status", "body"))
+    st = parse_records(responses(spark, data_dir, STATION), keep=("response_id", "http_status"), with_flag=True)
     st_entries = F.when(F.size("records") > 0, F.size("records"))
     st_incomplete = F.when(
         F.size("records") > 0,
         F.size(F.filter("records", lambda r: _lacks_any(_fields_text(r), STATION_FIELDS))),
     )
-    from dockflow.functions.json import is_json_object, parse_json_text
-
-    empty = T.StructType([])
-    body = F.col("body")
     station = st.select(
         F.lit("station").alias("source"),
         "response_id",
         "http_status",
-        is_json_object(body, parse_json_text(body, empty)).alias("is_json"),
+        F.col("is_object").alias("is_json"),
         st_entries.cast("int").alias("entries"),
         st_incomplete.cast("int").alias("incomplete"),
     )
-    wh = parse_hours(responses(spark, data_dir, WEATHER), keep=("response_id", "http_status", "body"))
+    wh = parse_hours(responses(spark, data_dir, WEATHER), keep=("response_id", "http_status"), with_flag=True)
     wh_entries = F.when(F.size("hour_hour") > 0, F.size("hour_hour"))
     wh_incomplete = F.when(
         F.size("hour_hour") > 0,
@@ -184,7 +182,7 @@ def response_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("weather").alias("source"),
         "response_id",
         "http_status",
-        is_json_object(body, parse_json_text(body, empty)).alias("is_json"),
+        F.col("is_object").alias("is_json"),
         wh_entries.cast("int").alias("entries"),
         wh_incomplete.cast("int").alias("incomplete"),
     )
@@ -235,9 +233,6 @@ def station_directory_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish(rows: DataFrame, topic: str, fields: list[str], target: str = "kafka", **where) -> None:
     """Publish each row as one unkeyed UTF-8 JSON message of ``fields`` (in order, nulls kept)."""
-    from dockflow.operators.ingest import encode_messages
-    from dockflow.sources.topics import write_topic
-
     write_topic(encode_messages(rows, fields), topic, target, **where)
 
 
@@ -245,8 +240,6 @@ def publish_station_messages(
     spark: SparkSession, data_dir: str, target: str = "kafka", pick: int | None = None, **where
 ) -> None:
     """Publish the refined, ranked station records (or only rank ``pick``) to the station topic."""
-    from dockflow.schemas import STATION_TOPIC
-
     rows = publish_station_records(spark, data_dir) if pick is None else publish_station_pick(spark, data_dir, pick)
     publish(rows, STATION_TOPIC, STATION_FIELDS, target, **where)
 
@@ -255,7 +248,5 @@ def publish_weather_messages(
     spark: SparkSession, data_dir: str, target: str = "kafka", pick: int | None = None, **where
 ) -> None:
     """Publish every numbered hour (or only position ``pick``) of the weather responses to the weather topic."""
-    from dockflow.schemas import WEATHER_TOPIC
-
     rows = publish_weather_hours(spark, data_dir) if pick is None else publish_weather_pick(spark, data_dir, pick)
     publish(rows, WEATHER_TOPIC, WEATHER_FIELDS, target, **where)
