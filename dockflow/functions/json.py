@@ -54,7 +54,7 @@ def decode_columns(text: Column, schema: T.StructType, prefix: str = "") -> tupl
 def encode_json(fields: list[str]) -> Column:
     """One JSON object per row with ``fields`` in order, NULL written as null.
 
-    Timestamps are ISO-8601 text with microseconds and an explicit offset.
+    Timestamps are ISO-8601 text with milliseconds and an explicit offset.
     """
     return F.to_json(F.struct(*[F.col(f) for f in fields]), JSON_WRITE_OPTIONS)
 

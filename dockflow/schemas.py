@@ -99,8 +99,8 @@ JSON_READ_OPTIONS = {
     "columnNameOfCorruptRecord": CORRUPT_COLUMN,
 }
 
-# Timestamps written as ISO-8601 with microseconds and an explicit offset.
-EVENT_TIME_WRITE_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
+# Timestamps written as ISO-8601 with milliseconds and an explicit offset.
+EVENT_TIME_WRITE_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSxxx"
 
 JSON_WRITE_OPTIONS = {
     "ignoreNullFields": "false",
