@@ -160,3 +160,26 @@ def test_published_messages_read_back(spark, sf001, tmp_dir):
     assert ok, why
     raw = read_topic(spark, "velib_data", "files", path=f"{tmp_dir}/st", streaming=False)
     assert raw.filter(F.col("key").isNotNull()).count() == 0
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_directory_history_against_brute_force(spark, request, folder):
+    d = request.getfixturevalue(folder)
+    fetched = {r["response_id"]: r["fetched_at"] for r in pyref.table(d, "station_responses")}
+    fields = ["stationcode", "duedate", "name", "capacity", "nom_arrondissement_communes"]
+    per_station: dict = {}
+    for rid, pos, dec, _ in pyref.station_records(d, fields):
+        code, due = dec[0], dec[1]
+        if code is None or due is None:
+            continue
+        key = (due, fetched[rid].replace(tzinfo=None).isoformat(), rid, pos)
+        per_station.setdefault(code, []).append((key, dec[2:]))
+    expected = []
+    for code, recs in per_station.items():
+        recs.sort(key=lambda r: r[0])
+        starts = [r for i, r in enumerate(recs) if i == 0 or r[1] != recs[i - 1][1]]
+        for i, (key, attrs) in enumerate(starts):
+            valid_to = starts[i + 1][0][0] if i + 1 < len(starts) else None
+            expected.append((code, key[0], valid_to, *attrs))
+    ok, why = same_multiset(rows_of_spark(R.station_directory_history(spark, d)), expected)
+    assert ok, why
