@@ -32,7 +32,8 @@ def read_topic(
 
     ``source="kafka"`` subscribes to the topic on ``bootstrap_servers``,
     starting at ``starting_offsets`` (the latest offsets by default, as a
-    live consumer does). ``source="files"`` reads Parquet files named by
+    live consumer does; a batch read covers the earliest to the latest
+    offsets, since Kafka batch reads cannot start at the latest). ``source="files"`` reads Parquet files named by
     ``pattern`` inside the folder ``path``; as a stream, each new file is
     picked up once, oldest first.
     """
@@ -40,6 +41,8 @@ def read_topic(
     if source == "kafka":
         if not bootstrap_servers:
             raise ValueError("bootstrap_servers is required for the kafka source")
+        if not streaming and starting_offsets == "latest":
+            starting_offsets = "earliest"
         r = (
             reader.format("kafka")
             .option("kafka.bootstrap.servers", bootstrap_servers)
