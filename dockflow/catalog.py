@@ -67,4 +67,6 @@ PLANS = {
     "station_profile_clusters": models.station_profile_clusters,
     "availability_forecast_model": models.availability_forecast_model,
     "quarantined_station_readings": analytics.quarantined_station_readings,
+    "sky_condition_availability": analytics.sky_condition_availability,
+    "hourly_station_features": models.hourly_station_features,
 }

@@ -322,6 +322,33 @@ def hourly_bikes_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+_SKY = T.StructType([T.StructField("text", T.StringType())])
+
+
+def sky_condition_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean hourly Paris bike availability per sky condition of the weather forecast.
+
+    The sky condition is the weather message's ``text`` (for example "Pluie
+    faible"); an hour takes the smallest text among its messages with one,
+    since repeated messages of an hour carry the same values. Hours are
+    joined to the hourly Paris availability as in hourly_bikes_with_weather.
+    """
+    from dockflow.operators.ingest import decode_messages
+
+    msgs = feed(spark, data_dir, "weather_feed").select(
+        "partition", "offset", "value", weather_event_time_column().alias("event_time")
+    )
+    sky = decode_messages(msgs, _SKY, keep=("event_time",)).filter(
+        F.col("event_time").isNotNull() & F.col("text").isNotNull()
+    )
+    per_hour = sky.groupBy(hour_start(F.col("event_time")).alias("hour_start")).agg(F.min("text").alias("sky"))
+    bikes = in_commune(_readings(spark, data_dir)).groupBy(hour_start(F.col("duedate")).alias("hour_start")).agg(
+        F.avg("numbikesavailable").alias("avg_bikes")
+    )
+    joined = bikes.join(per_hour, "hour_start").filter(F.col("avg_bikes").isNotNull())
+    return joined.groupBy("sky").agg(F.count(F.lit(1)).alias("hours"), F.avg("avg_bikes").alias("avg_bikes"))
+
+
 def weather_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every UTC hour from the first to the last weather reading, with or without data."""
     hourly = _hourly_weather(spark, data_dir)

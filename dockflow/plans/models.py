@@ -60,6 +60,26 @@ def station_profile_clusters(spark: SparkSession, data_dir: str, k: int = 4, see
     )
 
 
+def hourly_station_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and UTC hour: readings, mean bikes, mean occupancy and the hour's forecast weather.
+
+    Readings are deduplicated polls; occupancy uses rows with a positive
+    capacity; the weather means come from messages whose event time falls in
+    the hour (NULL when none).
+    """
+    rows = _readings(spark, data_dir).filter(F.col("numbikesavailable").isNotNull())
+    occ = F.when(F.col("capacity") > 0, F.col("numbikesavailable") / F.col("capacity"))
+    per_hour = rows.groupBy("stationcode", hour_start(F.col("duedate")).alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.avg("numbikesavailable").alias("avg_bikes"),
+        F.avg(occ).alias("occupancy"),
+    )
+    weather = _hourly_weather(spark, data_dir).drop("messages")
+    return per_hour.join(weather, "hour_start", "left").select(
+        "stationcode", "hour_start", "readings", "avg_bikes", "occupancy", "avg_temperature", "avg_wind"
+    )
+
+
 def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows (station, hour) with the mean bikes of that hour, the next hour's mean and its weather."""
     per_hour = _readings(spark, data_dir).filter(F.col("numbikesavailable").isNotNull()).groupBy(

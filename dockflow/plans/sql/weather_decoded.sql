@@ -28,6 +28,13 @@ SELECT "partition", "offset", "timestamp" AT TIME ZONE 'UTC' AS "timestamp", val
                  AND TRY_CAST(j ->> '$.wind' AS BIGINT) BETWEEN -2147483648 AND 2147483647
             THEN CAST(j ->> '$.wind' AS INTEGER) END AS wind,
        obj AS is_object,
+       CASE WHEN obj THEN
+         CASE json_type(j, '$.text')
+           WHEN 'VARCHAR' THEN j ->> '$.text'
+           WHEN 'NULL' THEN NULL
+           ELSE CAST(json_extract(j, '$.text') AS VARCHAR)
+         END
+       END AS sky,
        CASE WHEN obj AND json_type(j, '$.date') = 'VARCHAR' AND json_type(j, '$.hour_data') = 'VARCHAR'
                  AND regexp_full_match(j ->> '$.date', '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
                  AND regexp_full_match(j ->> '$.hour_data', '[0-9]{1,2}:[0-9]{2}')
