@@ -25,6 +25,15 @@ def batch_folder(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/batch-{batch_id:012d}"
 
 
+def paths_exist(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches the glob ``pattern`` (on any Hadoop file system)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(path)
+    return found is not None and len(found) > 0
+
+
 class _PersistedBatch:
     """Context manager that caches a micro-batch and tells whether it has rows."""
 
@@ -43,7 +52,8 @@ class ConsoleSink:
     """Prints each micro-batch in full, cells untruncated, after a batch header.
 
     ``num_rows`` caps the rows printed (default: the whole batch). With
-    ``tee_path`` each batch is also kept as Parquet under that folder.
+    ``tee_path`` every batch, empty ones included, is also kept as Parquet
+    under that folder.
     """
 
     def __init__(self, num_rows: int | None = None, truncate: bool = False, tee_path: str | None = None):
@@ -58,7 +68,7 @@ class ConsoleSink:
             print("-------------------------------------------")
             n = self.num_rows if self.num_rows is not None else max(df.count(), 1)
             df.show(n, truncate=self.truncate)
-            if self.tee_path and has_rows:
+            if self.tee_path:
                 df.write.mode("overwrite").parquet(batch_folder(self.tee_path, batch_id))
 
 
@@ -85,9 +95,12 @@ class JsonLinesSink:
                 self.write(df, batch_id)
 
 
-def read_json_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All rows of a JSON Lines log written by :class:`JsonLinesSink`."""
-    return spark.read.schema(schema).json(f"{path.rstrip('/')}/batch-*")
+def read_json_log(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """All rows of a JSON Lines log written by :class:`JsonLinesSink` (none if nothing was logged)."""
+    pattern = f"{path.rstrip('/')}/batch-*"
+    if not paths_exist(spark, pattern):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).json(pattern)
 
 
 def _write_documents(
@@ -164,8 +177,10 @@ class DocumentSink:
             self.documents(df, batch_id).foreachPartition(lambda rows: _write_documents(rows, factory, mode, chunk))
 
 
-def read_documents(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Documents of a :class:`~dockflow.sources.documents.FolderCollection` as rows."""
+def read_documents(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """Documents of a :class:`~dockflow.sources.documents.FolderCollection` as rows (none if empty)."""
+    if not paths_exist(spark, f"{path.rstrip('/')}/*.json"):
+        return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("pathGlobFilter", "*.json").json(path)
 
 
@@ -188,9 +203,17 @@ def with_batch_id(df: DataFrame) -> DataFrame:
     )
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """Every batch folder written by :class:`ParquetBatchSink` or a console tee, with ``_batch``."""
-    return with_batch_id(spark.read.parquet(f"{path.rstrip('/')}/batch-*"))
+def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Every batch folder written by :class:`ParquetBatchSink` or a console tee, with ``_batch``.
+
+    When no batch was written, the result is empty with ``schema`` (required then).
+    """
+    pattern = f"{path.rstrip('/')}/batch-*"
+    if not paths_exist(spark, pattern):
+        if schema is None:
+            raise FileNotFoundError(f"no batch under {path}")
+        return spark.createDataFrame([], schema).withColumn("_batch", F.lit(None).cast("long"))
+    return with_batch_id(spark.read.parquet(pattern))
 
 
 def last_batch(rows: DataFrame, batch_column: str = "_batch") -> DataFrame:
