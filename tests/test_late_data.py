@@ -50,9 +50,11 @@ def _run(spark, tmp_dir, mode):
     )
     result = jobs.bikes_window_result(spark, s)
     out = f"{tmp_dir}/out-{mode}"
-    q = jobs._start(result, ParquetBatchSink(out), mode, s)
+    q = jobs.start_stream(result, ParquetBatchSink(out), mode, s.checkpoint, s.trigger)
     q.awaitTermination()
-    rows = read_batches(spark, out).select("_batch", F.date_format("window.start", "HH:mm").alias("w"), "num_bikes_available")
+    rows = read_batches(spark, out).select(
+        "_batch", F.date_format("window.start", "HH:mm").alias("w"), "num_bikes_available"
+    )
     by_batch: dict = {}
     for r in rows.collect():
         by_batch.setdefault(r["_batch"], {})[r["w"]] = r["num_bikes_available"]
@@ -81,3 +83,26 @@ def test_append_mode_emits_closed_windows_once(spark, tmp_dir):
             assert w not in emitted
             emitted[w] = v
     assert emitted == {"09:55": 5, "10:00": 5}
+
+
+def test_update_mode_evicts_closed_windows_from_state(spark, tmp_dir):
+    topic = f"{tmp_dir}/topic"
+    _arrivals(
+        spark,
+        topic,
+        [("2024-01-01T10:02:00Z", 1), ("2024-01-01T11:00:00Z", 2), ("2024-01-01T13:00:00Z", 4)],
+    )
+    s = jobs.StreamSettings(
+        checkpoint=f"{tmp_dir}/ck-state",
+        source="files",
+        station_path=f"{topic}/chunk-*",
+        starting_offsets="earliest",
+        max_files_per_trigger=1,
+        trigger={"availableNow": True},
+    )
+    result = jobs.bikes_window_result(spark, s)
+    q = jobs.start_stream(result, ParquetBatchSink(f"{tmp_dir}/out-state"), "update", s.checkpoint, s.trigger)
+    q.awaitTermination()
+    state = [p["stateOperators"][0]["numRowsTotal"] for p in q.recentProgress]
+    assert max(state) <= 4
+    assert state[-1] == 2
