@@ -18,6 +18,7 @@ from dockflow.operators.windows import bike_availability
 from dockflow.plans.inputs import stations
 from dockflow.schemas import STATION_FIELDS, STATION_SCHEMA, STATION_TOPIC, WEATHER_SCHEMA
 from dockflow.session import use_utc, work_dir
+from dockflow.sources.tables import read_landed_messages
 from dockflow.sources.topics import read_topic, write_topic
 from dockflow.streaming import jobs
 from dockflow.streaming.sinks import JsonLinesSink, last_batch, read_batches, read_documents, read_json_log
@@ -173,7 +174,7 @@ def land_station_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station topic landed as a typed table (undecodable messages quarantined); returns the table."""
     _, s = landed_settings(spark, data_dir, "land_station_messages")
     run_to_end(jobs.start_landing(spark, s, "station"))
-    return spark.read.parquet(f"{s.output}/messages/batch-*").select(
+    return read_landed_messages(spark, s.output).select(
         "partition", "offset", "timestamp", *[f.name for f in STATION_SCHEMA.fields]
     )
 
@@ -182,7 +183,7 @@ def land_weather_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather topic landed as a typed table (undecodable messages quarantined); returns the table."""
     _, s = landed_settings(spark, data_dir, "land_weather_messages")
     run_to_end(jobs.start_landing(spark, s, "weather"))
-    return spark.read.parquet(f"{s.output}/messages/batch-*").select(
+    return read_landed_messages(spark, s.output).select(
         "partition", "offset", "timestamp", *[f.name for f in WEATHER_SCHEMA.fields]
     )
 

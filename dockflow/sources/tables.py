@@ -38,3 +38,14 @@ def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_responses(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A landed response table (station_responses, weather_responses)."""
     return spread_small_input(spark.read.schema(RESPONSE_SCHEMA).parquet(table_path(data_dir, name)))
+
+
+def read_landed_messages(spark: SparkSession, output: str) -> DataFrame:
+    """The typed table written by a landing job under ``output``, with its ``day`` partition column.
+
+    Filters on ``day`` prune whole partitions, so analyses of a time range
+    read neither other days nor any JSON.
+    """
+    return spark.read.option("basePath", f"{output.rstrip('/')}/messages").parquet(
+        f"{output.rstrip('/')}/messages/batch-*"
+    )

@@ -198,23 +198,28 @@ def start_bikes_weather_join(spark: SparkSession, settings: StreamSettings) -> S
 class LandingSink:
     """Writes decoded messages to a table folder and undecodable ones to a quarantine folder.
 
-    Both outputs are overwritten per batch id, so a replayed batch leaves
-    exactly one copy of each message.
+    The typed table is partitioned by the UTC day of the event time
+    (``day=...``; no time gives the default partition), so later analyses of
+    a time range read only its days. Both outputs are overwritten per batch
+    id, so a replayed batch leaves exactly one copy of each message.
     """
 
-    def __init__(self, table_path: str, quarantine_path: str, fields: list[str]):
+    def __init__(self, table_path: str, quarantine_path: str, fields: list[str], time_field: str):
         self.table_path = table_path
         self.quarantine_path = quarantine_path
         self.fields = fields
+        self.time_field = time_field
 
     def __call__(self, df: DataFrame, batch_id: int) -> None:
         from dockflow.streaming.sinks import batch_folder
 
         df.persist()
         try:
-            good = df.filter(F.col("is_object")).select("partition", "offset", "timestamp", *self.fields)
+            good = df.filter(F.col("is_object")).select(
+                "partition", "offset", "timestamp", *self.fields, F.to_date(self.time_field).alias("day")
+            )
             bad = df.filter(~F.col("is_object")).select("partition", "offset", "timestamp", "value")
-            good.write.mode("overwrite").parquet(batch_folder(self.table_path, batch_id))
+            good.write.mode("overwrite").partitionBy("day").parquet(batch_folder(self.table_path, batch_id))
             if not bad.isEmpty():
                 bad.write.mode("overwrite").parquet(batch_folder(self.quarantine_path, batch_id))
         finally:
@@ -232,7 +237,8 @@ def start_landing(spark: SparkSession, settings: StreamSettings, kind: str = "st
     msgs = _topic(spark, settings, topic)
     decoded = decode_messages(msgs, schema, keep=("partition", "offset", "timestamp", "value"), with_flag=True)
     out = settings.output.rstrip("/")
-    sink = LandingSink(f"{out}/messages", f"{out}/quarantine", [f.name for f in schema.fields])
+    time_field = "duedate" if kind == "station" else "date"
+    sink = LandingSink(f"{out}/messages", f"{out}/quarantine", [f.name for f in schema.fields], time_field)
     return _start(decoded, sink, "append", settings)
 
 
