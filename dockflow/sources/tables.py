@@ -41,11 +41,14 @@ def read_responses(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_landed_messages(spark: SparkSession, output: str) -> DataFrame:
-    """The typed table written by a landing job under ``output``, with its ``day`` partition column.
+    """The typed table written by a landing job under ``output``, with ``batch`` and ``day`` partition columns.
 
     Filters on ``day`` prune whole partitions, so analyses of a time range
     read neither other days nor any JSON.
     """
-    return spark.read.option("basePath", f"{output.rstrip('/')}/messages").parquet(
-        f"{output.rstrip('/')}/messages/batch-*"
-    )
+    return spark.read.parquet(f"{output.rstrip('/')}/messages")
+
+
+def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
+    """Messages a landing job under ``output`` could not decode, with the raw value and ``batch``."""
+    return spark.read.parquet(f"{output.rstrip('/')}/quarantine")

@@ -198,10 +198,11 @@ def start_bikes_weather_join(spark: SparkSession, settings: StreamSettings) -> S
 class LandingSink:
     """Writes decoded messages to a table folder and undecodable ones to a quarantine folder.
 
-    The typed table is partitioned by the UTC day of the event time
-    (``day=...``; no time gives the default partition), so later analyses of
-    a time range read only its days. Both outputs are overwritten per batch
-    id, so a replayed batch leaves exactly one copy of each message.
+    Both outputs are partitioned by batch id (``batch=...``) and the typed
+    table further by the UTC day of the event time (``day=...``; no time
+    gives the default partition), so later analyses of a time range read only
+    its days. Each batch overwrites its own partition, so a replayed batch
+    leaves exactly one copy of each message.
     """
 
     def __init__(self, table_path: str, quarantine_path: str, fields: list[str], time_field: str):
@@ -211,17 +212,15 @@ class LandingSink:
         self.time_field = time_field
 
     def __call__(self, df: DataFrame, batch_id: int) -> None:
-        from dockflow.streaming.sinks import batch_folder
-
         df.persist()
         try:
             good = df.filter(F.col("is_object")).select(
                 "partition", "offset", "timestamp", *self.fields, F.to_date(self.time_field).alias("day")
             )
             bad = df.filter(~F.col("is_object")).select("partition", "offset", "timestamp", "value")
-            good.write.mode("overwrite").partitionBy("day").parquet(batch_folder(self.table_path, batch_id))
+            good.write.mode("overwrite").partitionBy("day").parquet(f"{self.table_path}/batch={batch_id}")
             if not bad.isEmpty():
-                bad.write.mode("overwrite").parquet(batch_folder(self.quarantine_path, batch_id))
+                bad.write.mode("overwrite").parquet(f"{self.quarantine_path}/batch={batch_id}")
         finally:
             df.unpersist()
 
