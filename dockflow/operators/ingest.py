@@ -132,7 +132,7 @@ def numbered_entries(hours: Column, prefix: str = "hour") -> Column:
         F.sequence(F.lit(1), n),
         lambda i: F.struct(
             (i - 1).cast("int").alias("pos"),
-            F.element_at(hours, F.concat(F.lit(prefix), i.cast("string"))).alias("entry"),
+            F.try_element_at(hours, F.concat(F.lit(prefix), i.cast("string"))).alias("entry"),
         ),
     )
     return F.filter(looked_up, lambda e: e["entry"].isNotNull())

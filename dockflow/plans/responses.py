@@ -135,7 +135,7 @@ def station_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     fields = F.from_json(F.col("record"), _FACET_SCHEMA)["fields"]
     per_facet = exploded.select(
         F.explode(
-            F.array(*[F.struct(F.lit(f).alias("facet"), F.element_at(fields, F.lit(f)).alias("value")) for f in FACETS])
+            F.array(*[F.struct(F.lit(f).alias("facet"), F.try_element_at(fields, F.lit(f)).alias("value")) for f in FACETS])
         ).alias("fv")
     )
     return per_facet.groupBy(F.col("fv.facet").alias("facet"), F.col("fv.value").alias("value")).agg(
