@@ -35,18 +35,28 @@ class FolderCollection:
         os.makedirs(self.path, exist_ok=True)
 
     def insert_many(self, docs: Iterable[dict]) -> int:
-        """Insert documents, skipping ids already present; returns how many were new."""
+        """Insert documents, skipping ids already present; returns how many were new.
+
+        Each document is written to a temporary file first and published with
+        a hard link, which fails when the id exists; a task killed mid-write
+        therefore never leaves a partial document under a real id.
+        """
         self._ensure()
         new = 0
         for doc in docs:
             target = os.path.join(self.path, _file_name(str(doc["_id"])))
-            try:
-                fd = os.open(target, os.O_WRONLY | os.O_CREAT | os.O_EXCL, 0o644)
-            except FileExistsError:
+            if os.path.exists(target):
                 continue
-            with os.fdopen(fd, "w", encoding="utf-8") as f:
+            tmp = f"{target}.{uuid.uuid4().hex}.tmp"
+            with open(tmp, "w", encoding="utf-8") as f:
                 json.dump(doc, f, ensure_ascii=False)
-            new += 1
+            try:
+                os.link(tmp, target)
+                new += 1
+            except FileExistsError:
+                pass
+            finally:
+                os.unlink(tmp)
         return new
 
     def upsert_many(self, docs: Iterable[dict]) -> int:
