@@ -289,6 +289,14 @@ JOBS = {
 }
 
 
+def _trigger(args) -> dict:
+    if args.available_now:
+        return {"availableNow": True}
+    if args.processing_time:
+        return {"processingTime": args.processing_time}
+    return {}
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Run a dockflow streaming job until stopped.")
     parser.add_argument("job", choices=sorted(JOBS))
@@ -302,7 +310,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--mongo-uri")
     parser.add_argument("--mongo-database")
     parser.add_argument("--mongo-collection")
+    parser.add_argument("--station-pattern", default="*.parquet")
+    parser.add_argument("--weather-pattern", default="*.parquet")
     parser.add_argument("--processing-time", help="trigger interval such as '10 seconds'")
+    parser.add_argument(
+        "--available-now", action="store_true", help="process what is available now, then stop (backfill)"
+    )
     args = parser.parse_args(argv)
     factory = None
     if args.mongo_uri:
@@ -315,10 +328,12 @@ def main(argv: list[str] | None = None) -> None:
         bootstrap_servers=args.bootstrap_servers,
         station_path=args.station_path,
         weather_path=args.weather_path,
+        station_pattern=args.station_pattern,
+        weather_pattern=args.weather_pattern,
         starting_offsets=args.starting_offsets,
         output=args.output,
         collection_factory=factory,
-        trigger={"processingTime": args.processing_time} if args.processing_time else {},
+        trigger=_trigger(args),
         query_name=args.job,
     )
     spark = (

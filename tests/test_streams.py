@@ -101,3 +101,23 @@ def test_folder_collection_ignores_duplicate_ids(tmp_dir):
     assert c.insert_many([{"_id": "a", "v": 9}]) == 0
     assert c.upsert_many([{"_id": "a", "v": 3}]) == 1
     assert len(os.listdir(c.path)) == 2
+
+
+def test_job_command_line_runs_a_backfill(spark, data, tmp_dir):
+    import subprocess
+    import sys
+    from pathlib import Path
+
+    root = Path(__file__).resolve().parents[1]
+    out = os.path.join(tmp_dir, "log")
+    cmd = [
+        sys.executable, "-m", "dockflow.streaming.jobs", "bikes_window_jsonl",
+        "--source", "files", "--station-path", data, "--station-pattern", "station_feed.parquet",
+        "--starting-offsets", "earliest", "--available-now",
+        "--output", out, "--checkpoint", os.path.join(tmp_dir, "ck"),
+    ]
+    env = dict(os.environ, PYTHONPATH=str(root), PYSPARK_SUBMIT_ARGS="--master local[2] pyspark-shell")
+    subprocess.run(cmd, cwd=root, env=env, check=True, timeout=600, capture_output=True)
+    log = streams.read_json_log(spark, out, streams.BIKES_LOG_SCHEMA)
+    got = streams.latest_by_batch(streams._flat_bikes(log), ["window_start", "date"]).drop("batch_id")
+    _same(got.select("window_start", "window_end", "date", "num_bikes_available"), feeds.bikes_by_window(spark, data))
