@@ -192,3 +192,17 @@ def pick_position(df: DataFrame, pos: int = 10, column: str = "pos") -> DataFram
 def station_records(responses: DataFrame, wide: bool = False, keep: Sequence[str] = ("response_id",)) -> DataFrame:
     """Flattened station records, with the six message fields or the wide list."""
     return flatten_records(responses, STATION_WIDE_SCHEMA if wide else STATION_SCHEMA, keep)
+
+
+def facet_counts(df: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Rows (facet, value, n): how many rows carry each value of each field.
+
+    Values are compared as text (NULL is its own value). The unpivot keeps
+    one narrow row per field and row, and the counts combine map-side.
+    """
+    pairs = F.array(*[F.struct(F.lit(f).alias("facet"), F.col(f).cast("string").alias("value")) for f in fields])
+    return (
+        df.select(F.explode(pairs).alias("fv"))
+        .groupBy(F.col("fv.facet").alias("facet"), F.col("fv.value").alias("value"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )

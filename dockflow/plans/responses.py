@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from dockflow.operators.ingest import (
     drop_empty,
     encode_messages,
+    facet_counts,
     flatten_numbered,
     parse_hours,
     parse_records,
@@ -127,23 +128,13 @@ def station_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facet counts: how many records carry each value of six fields, NULL for missing.
 
     Values are the fields' JSON text unchanged (a number as its decimal text),
-    so each record is read as a map of raw texts. Counts combine map-side
-    before the shuffle.
+    so each record is read as a map of raw texts.
     """
     rec = drop_empty(parse_records(responses(spark, data_dir, STATION)), "records")
-    exploded = rec.select(F.explode("records").alias("record"))
-    fields = F.from_json(F.col("record"), _FACET_SCHEMA)["fields"]
-    per_facet = exploded.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(f).alias("facet"), F.try_element_at(fields, F.lit(f)).alias("value")) for f in FACETS])
-        ).alias("fv")
-    )
-    return per_facet.groupBy(F.col("fv.facet").alias("facet"), F.col("fv.value").alias("value")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-
-
-_FIELDS_TEXT = T.StructType([T.StructField("fields", T.StringType())])
+    records = rec.select(F.explode("records").alias("record"))
+    fields = records.select(F.from_json(F.col("record"), _FACET_SCHEMA)["fields"].alias("_fields"))
+    texts = fields.select(*[F.try_element_at(F.col("_fields"), F.lit(f)).alias(f) for f in FACETS])
+    return facet_counts(texts, FACETS)
 
 
 def _fields_text(record):
