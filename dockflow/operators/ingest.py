@@ -125,7 +125,8 @@ def flatten_records(
 def numbered_entries(hours: Column, prefix: str = "hour") -> Column:
     """Array of (pos, text) for keys prefix1..prefixN of a map of N keys, in numeric order.
 
-    Keys missing inside 1..N give no element; keys beyond N are never looked up.
+    Keys missing inside 1..N give no element (a key holding JSON null is
+    present); keys beyond N are never looked up.
     """
     n = F.size(hours)
     looked_up = F.transform(
@@ -133,9 +134,10 @@ def numbered_entries(hours: Column, prefix: str = "hour") -> Column:
         lambda i: F.struct(
             (i - 1).cast("int").alias("pos"),
             F.try_element_at(hours, F.concat(F.lit(prefix), i.cast("string"))).alias("entry"),
+            F.map_contains_key(hours, F.concat(F.lit(prefix), i.cast("string"))).alias("present"),
         ),
     )
-    return F.filter(looked_up, lambda e: e["entry"].isNotNull())
+    return F.filter(looked_up, lambda e: e["present"])
 
 
 def flatten_numbered(
