@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dockflow.operators.ingest import decode_station, encode_messages
-from dockflow.operators.windows import bike_availability
+from dockflow.operators.windows import bike_availability, flat_window
 from dockflow.plans.inputs import stations
 from dockflow.schemas import STATION_FIELDS, STATION_SCHEMA, STATION_TOPIC, WEATHER_SCHEMA
 from dockflow.session import use_utc, work_dir
@@ -203,3 +203,16 @@ def topic_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     write_topic(encoded, STATION_TOPIC, "files", path=f"{base}/topic")
     consumed = read_topic(spark, STATION_TOPIC, "files", path=f"{base}/topic", streaming=False)
     return decode_station(consumed, keep=()).select(*STATION_FIELDS)
+
+
+def landed_bikes_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Windowed Paris bike sums computed from the typed table of the station landing job.
+
+    The station topic is landed once (decoded, partitioned by event day,
+    undecodable messages quarantined); the sums then read typed columns only,
+    with no JSON parsing, and a filter on ``day`` would prune whole days.
+    """
+    _, s = landed_settings(spark, data_dir, "landed_bikes_by_window")
+    run_to_end(jobs.start_landing(spark, s, "station"))
+    typed = read_landed_messages(spark, s.output)
+    return flat_window(bike_availability(typed)).select("window_start", "window_end", "date", "num_bikes_available")

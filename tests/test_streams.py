@@ -121,3 +121,7 @@ def test_job_command_line_runs_a_backfill(spark, data, tmp_dir):
     log = streams.read_json_log(spark, out, streams.BIKES_LOG_SCHEMA)
     got = streams.latest_by_batch(streams._flat_bikes(log), ["window_start", "date"]).drop("batch_id")
     _same(got.select("window_start", "window_end", "date", "num_bikes_available"), feeds.bikes_by_window(spark, data))
+
+
+def test_sums_from_the_landed_table_equal_the_topic_sums(spark, data):
+    _same(streams.landed_bikes_by_window(spark, data), feeds.bikes_by_window(spark, data))
