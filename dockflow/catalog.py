@@ -69,4 +69,5 @@ PLANS = {
     "quarantined_station_readings": analytics.quarantined_station_readings,
     "sky_condition_availability": analytics.sky_condition_availability,
     "hourly_station_features": models.hourly_station_features,
+    "rebalancing_hotspots": analytics.rebalancing_hotspots,
 }

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dockflow.functions.json import is_json_object, parse_json_text
-from dockflow.functions.time import hour_start, local_wall_time_to_instant, minute_start
+from dockflow.functions.time import hour_start, in_zone, local_wall_time_to_instant, minute_start
 from dockflow.operators.readings import READING_FIELDS, dedup_polls, invalid_reason, latest_per_station
 from dockflow.operators.sequences import with_next, with_previous, with_running_max_before
 from dockflow.operators.windows import in_commune, time_window
@@ -181,6 +181,38 @@ def station_rank_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return per.withColumn("rank", F.dense_rank().over(w).cast("int"))
 
 
+PEAKS = {"morning": (7, 10), "evening": (17, 20)}
+
+
+def rebalancing_hotspots(
+    spark: SparkSession, data_dir: str, share: float = 0.5, min_readings: int = 3
+) -> DataFrame:
+    """Stations mostly empty or mostly full during weekday peaks, where bikes need moving.
+
+    Peaks are 07:00-10:00 and 17:00-20:00 Paris local time, Monday to Friday,
+    over deduplicated readings with both counts. One row per (station, peak)
+    with at least ``min_readings`` readings whose empty or full share reaches
+    ``share``.
+    """
+    rows = _readings(spark, data_dir).filter(
+        F.col("numbikesavailable").isNotNull() & F.col("numdocksavailable").isNotNull()
+    )
+    local = in_zone(F.col("duedate"))
+    hour, weekday = F.hour(local), F.dayofweek(local)
+    peak = F.lit(None).cast("string")
+    for name, (lo, hi) in PEAKS.items():
+        peak = F.when((hour >= lo) & (hour < hi), F.lit(name)).otherwise(peak)
+    tagged = rows.withColumn("peak", F.when(weekday.between(2, 6), peak)).filter(F.col("peak").isNotNull())
+    agg = tagged.groupBy("stationcode", "peak").agg(
+        F.count(F.lit(1)).alias("readings"),
+        (F.count_if(F.col("numbikesavailable") == 0) / F.count(F.lit(1))).alias("empty_share"),
+        (F.count_if(F.col("numdocksavailable") == 0) / F.count(F.lit(1))).alias("full_share"),
+    )
+    return agg.filter(
+        (F.col("readings") >= min_readings) & ((F.col("empty_share") >= share) | (F.col("full_share") >= share))
+    )
+
+
 # --- message-level reports ------------------------------------------------------
 
 
