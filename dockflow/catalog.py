@@ -70,4 +70,5 @@ PLANS = {
     "sky_condition_availability": analytics.sky_condition_availability,
     "hourly_station_features": models.hourly_station_features,
     "rebalancing_hotspots": analytics.rebalancing_hotspots,
+    "rain_effect_by_station": analytics.rain_effect_by_station,
 }

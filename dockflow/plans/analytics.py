@@ -365,6 +365,20 @@ def sky_condition_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     since repeated messages of an hour carry the same values. Hours are
     joined to the hourly Paris availability as in hourly_bikes_with_weather.
     """
+    per_hour = _hourly_sky(spark, data_dir)
+    bikes = in_commune(_readings(spark, data_dir)).groupBy(hour_start(F.col("duedate")).alias("hour_start")).agg(
+        F.avg("numbikesavailable").alias("avg_bikes")
+    )
+    joined = bikes.join(per_hour, "hour_start").filter(F.col("avg_bikes").isNotNull())
+    return joined.groupBy("sky").agg(F.count(F.lit(1)).alias("hours"), F.avg("avg_bikes").alias("avg_bikes"))
+
+
+# Sky conditions of the weather forecast that count as rain: the forecast
+# texts are French, "Pluie ..." for rain and "Averses" for showers.
+RAIN_WORDS = ["pluie", "averse"]
+
+
+def _hourly_sky(spark: SparkSession, data_dir: str) -> DataFrame:
     from dockflow.operators.ingest import decode_messages
 
     msgs = feed(spark, data_dir, "weather_feed").select(
@@ -373,12 +387,34 @@ def sky_condition_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     sky = decode_messages(msgs, _SKY, keep=("event_time",)).filter(
         F.col("event_time").isNotNull() & F.col("text").isNotNull()
     )
-    per_hour = sky.groupBy(hour_start(F.col("event_time")).alias("hour_start")).agg(F.min("text").alias("sky"))
-    bikes = in_commune(_readings(spark, data_dir)).groupBy(hour_start(F.col("duedate")).alias("hour_start")).agg(
-        F.avg("numbikesavailable").alias("avg_bikes")
+    return sky.groupBy(hour_start(F.col("event_time")).alias("hour_start")).agg(F.min("text").alias("sky"))
+
+
+def rain_effect_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station: mean bikes available in rainy hours, in dry hours, and the difference.
+
+    An hour is rainy when its forecast sky text mentions rain or showers
+    (``RAIN_WORDS``, case-insensitive) and dry otherwise; hours without a
+    sky text are left out. Station means are over the station's hourly means
+    of deduplicated readings; stations need hours of both kinds.
+    """
+    words = "|".join(RAIN_WORDS)
+    sky = _hourly_sky(spark, data_dir).select(
+        "hour_start", F.lower(F.col("sky")).rlike(words).alias("rainy")
+    )
+    per_hour = _readings(spark, data_dir).filter(F.col("numbikesavailable").isNotNull()).groupBy(
+        "stationcode", hour_start(F.col("duedate")).alias("hour_start")
+    ).agg(F.avg("numbikesavailable").alias("bikes"))
+    joined = per_hour.join(sky, "hour_start")
+    agg = joined.groupBy("stationcode").agg(
+        F.count_if(F.col("rainy")).alias("rainy_hours"),
+        F.count_if(~F.col("rainy")).alias("dry_hours"),
+        F.avg(F.when(F.col("rainy"), F.col("bikes"))).alias("rainy_bikes"),
+        F.avg(F.when(~F.col("rainy"), F.col("bikes"))).alias("dry_bikes"),
+    )
+    return agg.filter((F.col("rainy_hours") > 0) & (F.col("dry_hours") > 0)).withColumn(
+        "difference", F.col("rainy_bikes") - F.col("dry_bikes")
     )
-    joined = bikes.join(per_hour, "hour_start").filter(F.col("avg_bikes").isNotNull())
-    return joined.groupBy("sky").agg(F.count(F.lit(1)).alias("hours"), F.avg("avg_bikes").alias("avg_bikes"))
 
 
 def weather_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
