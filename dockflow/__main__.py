@@ -16,6 +16,7 @@ from dockflow.catalog import PLANS
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run or list the batch plans."""
     parser = argparse.ArgumentParser(prog="dockflow", description="Run a dockflow batch plan.")
     parser.add_argument("plan", nargs="?", choices=sorted(PLANS))
     parser.add_argument("data_dir", nargs="?", help="folder holding the landed Parquet tables")

@@ -28,15 +28,18 @@ def weather(
 
 
 def feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A landed topic table, undecoded."""
     use_utc(spark)
     return read_feed(spark, data_dir, name)
 
 
 def responses(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A landed response table."""
     use_utc(spark)
     return read_responses(spark, data_dir, name)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Any landed table by name."""
     use_utc(spark)
     return read_table(spark, data_dir, name)

@@ -73,6 +73,7 @@ class FolderCollection:
         return n
 
     def close(self) -> None:
+        """Nothing to release for a folder."""
         return None
 
 
@@ -96,6 +97,7 @@ class MongoCollection:
         self._coll = self._client[database][collection]
 
     def insert_many(self, docs: Iterable[dict]) -> int:
+        """Insert unordered; duplicate-id errors (a replayed batch) are ignored, others raised."""
         from pymongo.errors import BulkWriteError
 
         docs = list(docs)
@@ -109,6 +111,7 @@ class MongoCollection:
             return e.details.get("nInserted", 0)
 
     def upsert_many(self, docs: Iterable[dict]) -> int:
+        """Replace or insert each document by its id in one unordered bulk write."""
         from pymongo import ReplaceOne
 
         ops = [ReplaceOne({"_id": d["_id"]}, d, upsert=True) for d in docs]
@@ -118,6 +121,7 @@ class MongoCollection:
         return len(ops)
 
     def close(self) -> None:
+        """Close the client."""
         self._client.close()
 
 

@@ -8,6 +8,7 @@ from dockflow.schemas import RESPONSE_SCHEMA, TOPIC_SCHEMA
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of the Parquet table ``name`` inside ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -298,6 +298,7 @@ def _trigger(args) -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, build the settings and run the job until it stops."""
     parser = argparse.ArgumentParser(description="Run a dockflow streaming job until stopped.")
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("--checkpoint", required=True)

@@ -22,6 +22,7 @@ from dockflow.schemas import JSON_WRITE_OPTIONS
 
 
 def batch_folder(path: str, batch_id: int) -> str:
+    """The folder of one micro-batch under a sink's output path."""
     return f"{path.rstrip('/')}/batch-{batch_id:012d}"
 
 
@@ -83,6 +84,7 @@ class JsonLinesSink:
         self.path = path
 
     def write(self, df: DataFrame, batch_id: int) -> None:
+        """Write ``df`` as the rows of batch ``batch_id`` (also usable on a batch DataFrame)."""
         (
             df.withColumn("batch_id", F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
