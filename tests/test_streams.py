@@ -125,3 +125,8 @@ def test_job_command_line_runs_a_backfill(spark, data, tmp_dir):
 
 def test_sums_from_the_landed_table_equal_the_topic_sums(spark, data):
     _same(streams.landed_bikes_by_window(spark, data), feeds.bikes_by_window(spark, data))
+
+
+def test_streams_over_dirty_tables(spark, odd):
+    _same(streams.bikes_window_jsonl(spark, odd).drop("batch_id"), feeds.bikes_by_window(spark, odd))
+    _same(streams.stream_weather_complete(spark, odd), feeds.weather_by_window(spark, odd))
