@@ -116,7 +116,8 @@ def test_job_command_line_runs_a_backfill(spark, data, tmp_dir):
         "--starting-offsets", "earliest", "--available-now",
         "--output", out, "--checkpoint", os.path.join(tmp_dir, "ck"),
     ]
-    env = dict(os.environ, PYTHONPATH=str(root), PYSPARK_SUBMIT_ARGS="--master local[2] pyspark-shell")
+    submit = "--master local[2] --conf spark.ui.enabled=false pyspark-shell"
+    env = dict(os.environ, PYTHONPATH=str(root), PYSPARK_SUBMIT_ARGS=submit)
     subprocess.run(cmd, cwd=root, env=env, check=True, timeout=600, capture_output=True)
     log = streams.read_json_log(spark, out, streams.BIKES_LOG_SCHEMA)
     got = streams.latest_by_batch(streams._flat_bikes(log), ["window_start", "date"]).drop("batch_id")
