@@ -131,3 +131,11 @@ def test_sums_from_the_landed_table_equal_the_topic_sums(spark, data):
 def test_streams_over_dirty_tables(spark, odd):
     _same(streams.bikes_window_jsonl(spark, odd).drop("batch_id"), feeds.bikes_by_window(spark, odd))
     _same(streams.stream_weather_complete(spark, odd), feeds.weather_by_window(spark, odd))
+
+
+def test_weather_landing_keeps_the_objects(spark, data):
+    from dockflow.plans.inputs import weather
+
+    landed = streams.land_weather_messages(spark, data)
+    decoded = weather(spark, data, keep=("partition", "offset", "timestamp"), with_flag=True)
+    _same(landed, decoded.filter("is_object").drop("is_object"))
