@@ -71,4 +71,5 @@ PLANS = {
     "hourly_station_features": models.hourly_station_features,
     "rebalancing_hotspots": analytics.rebalancing_hotspots,
     "rain_effect_by_station": analytics.rain_effect_by_station,
+    "forecast_revisions": responses.forecast_revisions,
 }

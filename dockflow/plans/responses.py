@@ -10,6 +10,7 @@ from dockflow.operators.ingest import (
     drop_empty,
     encode_messages,
     facet_counts,
+    numbered_entries,
     flatten_numbered,
     parse_hours,
     parse_records,
@@ -21,7 +22,8 @@ from dockflow.operators.ingest import (
 )
 from dockflow.operators.sequences import with_next, with_previous
 from dockflow.plans.inputs import responses
-from dockflow.schemas import STATION_FIELDS, STATION_TOPIC, WEATHER_FIELDS, WEATHER_TOPIC
+from dockflow.functions.time import local_wall_time_to_instant
+from dockflow.schemas import JSON_READ_OPTIONS, STATION_FIELDS, STATION_TOPIC, WEATHER_FIELDS, WEATHER_TOPIC
 from dockflow.sources.topics import write_topic
 
 STATION = "station_responses"
@@ -244,3 +246,50 @@ def publish_weather_messages(
     """Publish every numbered hour (or only position ``pick``) of the weather responses to the weather topic."""
     rows = publish_weather_hours(spark, data_dir) if pick is None else publish_weather_pick(spark, data_dir, pick)
     publish(rows, WEATHER_TOPIC, WEATHER_FIELDS, target, **where)
+
+
+_HOUR_TEXT = T.StructType(
+    [
+        T.StructField("date", T.StringType()),
+        T.StructField("hour_data", T.StringType()),
+        T.StructField("temperature", T.IntegerType()),
+        T.StructField("wind", T.IntegerType()),
+    ]
+)
+
+
+def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the forecast of one hour changes across successive weather responses.
+
+    Every numbered hour entry of every weather response whose ``date`` text
+    is a bare day ``yyyy-M-d`` and ``hour_data`` is ``H:mm`` names a forecast
+    hour (Paris local time, as a UTC instant). Per forecast hour: how many
+    responses forecast it, the first and last forecast temperature by fetch
+    time, and the range of temperature and wind forecasts.
+    """
+    hours = drop_empty(
+        parse_hours(responses(spark, data_dir, WEATHER), keep=("response_id", "fetched_at")), "hour_hour"
+    )
+    entries = hours.select(
+        "response_id", "fetched_at", F.explode(numbered_entries(F.col("hour_hour"))).alias("e")
+    )
+    parsed = entries.select(
+        "response_id", "fetched_at", F.from_json(F.col("e.entry"), _HOUR_TEXT, JSON_READ_OPTIONS).alias("h")
+    )
+    day, hour = F.col("h.date"), F.col("h.hour_data")
+    ok = day.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$") & hour.rlike(r"^[0-9]{1,2}:[0-9]{2}$")
+    timed = parsed.select(
+        "response_id",
+        "fetched_at",
+        F.when(ok, local_wall_time_to_instant(F.concat_ws(" ", day, hour), "yyyy-M-d H:mm")).alias("forecast_hour"),
+        F.col("h.temperature").alias("temperature"),
+        F.col("h.wind").alias("wind"),
+    ).filter(F.col("forecast_hour").isNotNull())
+    order = F.struct("fetched_at", "response_id")
+    return timed.groupBy("forecast_hour").agg(
+        F.countDistinct("response_id").alias("responses"),
+        F.min_by("temperature", order).alias("first_temperature"),
+        F.max_by("temperature", order).alias("last_temperature"),
+        (F.max("temperature") - F.min("temperature")).alias("temperature_range"),
+        (F.max("wind") - F.min("wind")).alias("wind_range"),
+    )
