@@ -16,12 +16,12 @@ PAIR_WEIGHT = 500.0
 
 def _to_planes(values: np.ndarray) -> bytes:
     """Integers as bytes of equal place side by side, so that a shuffle's compression removes the empty high ones."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes()
 
 
 def _from_planes(data: bytes, kind: str) -> np.ndarray:
     width = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).ravel()
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, len(data) // width).T).view(kind).ravel()
 
 
 def token_numbers(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:

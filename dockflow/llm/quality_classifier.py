@@ -93,7 +93,7 @@ def fit(
     random = np.random.default_rng(7)
     weights = np.zeros(N_FEATURES, np.float32)
     factors = random.normal(0, 0.02, (N_FEATURES, rank)).astype(np.float32)
-    if not 0 < share < 1:
+    if len(set(labels)) < 2:
         return FactorisationMachine(float(np.clip(40 * share - 20, -20, 20)), weights, factors * 0)
     rows = [features(text) for text, _ in labelled]
     cost = np.where(labels == 1, 0.5 / share, 0.5 / (1 - share)).astype(np.float32)

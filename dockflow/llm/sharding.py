@@ -64,8 +64,10 @@ def size_shards(
     share and one row. ``slot`` numbers a shard's rows from 0 without gaps. Only
     the splitters and one size per range reach the driver. Rows in equal order
     are told apart by a number of their own, so repeated rows are kept; an empty
-    table gives an empty result.
+    table gives an empty result. Columns named tie, range, start, group_start,
+    group_size, point, line, shard or slot are not passed on.
     """
+    rows = rows.drop("range", "start", "group_start", "group_size", "point", "line", "shard", "slot")
     rows = materialize(rows.withColumn("tie", F.monotonically_increasing_id()))
     spark = rows.sparkSession
     n_ranges = max(n_shards * ranges_per_shard, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
