@@ -15,26 +15,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dockflow.schemas import CORRUPT_COLUMN, JSON_READ_OPTIONS, JSON_WRITE_OPTIONS, with_corrupt_column
+from dockflow.schemas import JSON_READ_OPTIONS, JSON_WRITE_OPTIONS
 
 
 def parse_json_text(text: Column, schema: T.StructType) -> Column:
-    """Struct of ``schema`` fields plus the corrupt-record column, from JSON text."""
-    return F.from_json(text, with_corrupt_column(schema), JSON_READ_OPTIONS)
+    """Struct of ``schema`` fields from JSON text; NULL when the whole text is not one JSON object.
 
+    The text is parsed as the only member of an outer object, so anything after
+    its end breaks the outer object and rejects the text, and a field of the
+    wrong type leaves the others intact.
+    """
+    outer = T.StructType([T.StructField("m", schema)])
+    return F.from_json(F.concat(F.lit('{"m":'), text, F.lit("}")), outer, JSON_READ_OPTIONS)["m"]
 
-def is_json_object(text: Column, parsed: Column) -> Column:
-    """True when ``text`` is a JSON object.
 
-    ``parsed`` is the result of :func:`parse_json_text` on the same text. The
-    corrupt-record column is set both for text that is not an object and for
-    objects with a field of the wrong type; only those rare flagged rows pay
-    for the second, key-only scan that tells the two apart.
-    """
-    return (
-        parsed.isNotNull()
-        & (parsed[CORRUPT_COLUMN].isNull() | F.json_object_keys(text).isNotNull())
-    )
+def is_json_object(parsed: Column) -> Column:
+    """True when the text behind ``parsed``, a result of :func:`parse_json_text`, is a JSON object."""
+    return parsed.isNotNull()
 
 
 def decode_columns(text: Column, schema: T.StructType, prefix: str = "") -> tuple[list[Column], Column]:
@@ -46,7 +43,7 @@ def decode_columns(text: Column, schema: T.StructType, prefix: str = "") -> tupl
     NULL (not a struct of NULLs) for empty text.
     """
     parsed = parse_json_text(text, schema)
-    flag = is_json_object(text, parsed)
+    flag = is_json_object(parsed)
     fields = [F.when(flag, parsed[f.name]).alias(prefix + f.name) for f in schema.fields]
     return fields, flag
 
@@ -69,9 +66,9 @@ def decode_frame(
     above the generator: Catalyst cannot push them below it, which would copy
     the parse into the filter and run it twice per row.
     """
-    step = df.select(*[F.col(c) for c in keep], text.alias("_text"), parse_json_text(text, schema).alias("_parsed"))
+    step = df.select(*[F.col(c) for c in keep], parse_json_text(text, schema).alias("_parsed"))
     parsed = F.col("_parsed")
-    flag = parsed.isNotNull() & (parsed[CORRUPT_COLUMN].isNull() | F.json_object_keys(F.col("_text")).isNotNull())
+    flag = is_json_object(parsed)
     fields = [F.when(flag, parsed[f.name]).alias(f.name) for f in schema.fields]
     extra = [flag.alias("is_object")] if with_flag else []
     return step.select(*[F.col(c) for c in keep], F.inline(F.array(F.struct(*fields, *extra))))

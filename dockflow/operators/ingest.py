@@ -75,7 +75,7 @@ def _parse_container(
 ) -> DataFrame:
     body = F.col("body")
     parsed = parse_json_text(body, schema)
-    flag = is_json_object(body, parsed)
+    flag = is_json_object(parsed)
     extra = [flag.alias("is_object")] if with_flag else []
     return responses.select(*[F.col(c) for c in keep], F.when(flag, parsed[container]).alias(container), *extra)
 

@@ -27,53 +27,43 @@ from dockflow.session import materialize
 from dockflow.operators.windows import COMMUNE, SIZE, SLIDE, flat_window, in_commune, time_window
 
 
-# An instant whose pairs exceed this count is split over several tasks.
-HOT_PAIRS = 2_000_000
-# Station rows of a hot instant handled by one task.
-ROWS_PER_SPLIT = 50_000
-# Hot instants are broadcast only while there are at most this many of them.
-MAX_HOT_KEYS = 100_000
-
+# Rows of one instant and side that one task handles; it builds at most the square of this in pairs.
+ROWS_PER_SPLIT = 2_000
+
+
+def instant_splits(s: DataFrame, w: DataFrame, rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
+    """Instants that either side has more than ``rows_per_split`` times, and into how many parts each side falls."""
+    station_rows = s.groupBy(F.col("duedate").alias("_instant")).agg(F.count("*").alias("m"))
+    weather_rows = w.groupBy(F.col("date").alias("_instant")).agg(F.count("*").alias("n"))
+    parts = station_rows.join(weather_rows, "_instant").select(
+        "_instant",
+        F.ceil(F.col("m") / rows_per_split).cast("int").alias("_s_parts"),
+        F.ceil(F.col("n") / rows_per_split).cast("int").alias("_w_parts"),
+    )
+    return parts.filter("_s_parts > 1 OR _w_parts > 1")
 
-def hot_instants(
-    s: DataFrame, w: DataFrame, hot_pairs: int = HOT_PAIRS, rows_per_split: int = ROWS_PER_SPLIT
-) -> DataFrame:
-    """Instants with at least ``hot_pairs`` pairs and the number of splits each gets.
 
-    Exact per-instant counts on both sides, combined map-side; the result has
-    one row per hot instant.
-    """
-    sc = s.groupBy("duedate").agg(F.count(F.lit(1)).alias("m"))
-    wc = w.groupBy("date").agg(F.count(F.lit(1)).alias("n"))
-    pairs = sc.join(wc, sc["duedate"] == wc["date"]).filter(F.col("m") * F.col("n") >= hot_pairs)
-    return pairs.select(
-        F.col("duedate").alias("_hot_time"),
-        F.ceil(F.col("m") / F.lit(rows_per_split)).cast("int").alias("_splits"),
-    )
+def _salted(side: DataFrame, splits: DataFrame, time: str, row: list[str], own: str, other: str) -> DataFrame:
+    """``side`` with each row in one of its instant's own parts and copied to every part of the other side."""
+    parts = side.join(splits, F.col(time) == F.col("_instant"), "left").fillna(1, ["_s_parts", "_w_parts"])
+    dealt = parts.withColumn(f"{own}_salt", F.pmod(F.xxhash64(*row), F.col(f"{own}_parts")).cast("int"))
+    copies = F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1))
+    return dealt.withColumn(f"{other}_salt", copies).drop("_instant", "_s_parts", "_w_parts")
 
 
-def _salted_join(s: DataFrame, w: DataFrame, hot: DataFrame) -> DataFrame:
-    """Join with each hot instant's station rows spread over its splits and its weather rows copied to each."""
-    hot_b = F.broadcast(hot)
-    s = s.join(hot_b, s["duedate"] == hot_b["_hot_time"], "left")
-    salt = F.when(
-        F.col("_splits").isNotNull(),
-        F.pmod(F.xxhash64("station_partition", "station_offset"), F.col("_splits")),
-    ).otherwise(F.lit(0))
-    s = s.withColumn("_salt", salt.cast("int")).drop("_hot_time", "_splits")
-    w = w.join(hot_b, w["date"] == hot_b["_hot_time"], "left")
-    copies = F.sequence(F.lit(0), F.coalesce(F.col("_splits"), F.lit(1)) - 1)
-    w = w.withColumn("_salt", F.explode(copies)).drop("_hot_time", "_splits")
-    return s.join(w, (s["duedate"] == w["date"]) & (s["_salt"] == w["_salt"]), "inner")
+def _salted_join(s: DataFrame, w: DataFrame, rows_per_split: int) -> DataFrame:
+    """Equality join on the instant and on both sides' parts of it."""
+    splits = instant_splits(s, w, rows_per_split)
+    s = _salted(s, splits, "duedate", ["station_partition", "station_offset"], "_s", "_w")
+    w = _salted(w, splits, "date", ["weather_partition", "weather_offset"], "_w", "_s")
+    return s.withColumnRenamed("duedate", "date").join(w, ["date", "_s_salt", "_w_salt"]).withColumnRenamed("date", "duedate")
 
 
 def join_on_time(
     stations: DataFrame,
     weather: DataFrame,
     commune: str = COMMUNE,
-    hot_pairs: int = HOT_PAIRS,
     rows_per_split: int = ROWS_PER_SPLIT,
-    max_hot_keys: int = MAX_HOT_KEYS,
 ) -> DataFrame:
     """Every (station, weather) pair with weather.date == station.duedate.
 
@@ -81,15 +71,12 @@ def join_on_time(
     station_partition, station_offset, weather_partition, weather_offset,
     duedate, numbikesavailable, temperature, wind.
 
-    Instants with at least ``hot_pairs`` pairs (midnight collects every
-    bare-day weather reading) are split: their station rows get a
-    deterministic salt in 0..splits-1 and their weather rows are copied once
-    per salt, so no task builds more than ``rows_per_split`` station rows'
-    pairs of one instant. The hot-instant table is broadcast only when it has
-    at most ``max_hot_keys`` rows; otherwise the plain join runs and Spark's
-    adaptive skew-join splitting applies. The narrow inputs are written once
-    to the checkpoint folder so the counting pass does not decode the feeds
-    again. Batch input only; streams use the plain join.
+    An instant may be frequent on either side (midnight collects every bare-day
+    weather reading). Each side of it falls into parts of about
+    ``rows_per_split`` rows, and every pair of parts is joined on its own, so no
+    task builds more than the square of that in pairs of one instant. The narrow
+    inputs are written once to the checkpoint folder so the counting pass does
+    not decode the feeds again. Streams use the plain join.
     """
     s = in_commune(stations, commune).filter(F.col("duedate").isNotNull()).select(
         F.col("partition").alias("station_partition"),
@@ -104,15 +91,10 @@ def join_on_time(
         "temperature",
         "wind",
     )
-    joined = None
-    if not (s.isStreaming or w.isStreaming):
-        s, w = materialize(s), materialize(w)
-        hot = hot_instants(s, w, hot_pairs, rows_per_split)
-        n_hot = hot.count()
-        if 0 < n_hot <= max_hot_keys:
-            joined = _salted_join(s, w, hot)
-    if joined is None:
+    if s.isStreaming or w.isStreaming:
         joined = s.join(w, s["duedate"] == w["date"], "inner")
+    else:
+        joined = _salted_join(materialize(s), materialize(w), rows_per_split)
     return joined.select(
         "station_partition",
         "station_offset",

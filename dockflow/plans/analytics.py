@@ -184,15 +184,12 @@ def station_rank_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
 PEAKS = {"morning": (7, 10), "evening": (17, 20)}
 
 
-def rebalancing_hotspots(
-    spark: SparkSession, data_dir: str, share: float = 0.5, min_readings: int = 3
-) -> DataFrame:
+def rebalancing_hotspots(spark: SparkSession, data_dir: str, share: float = 0.5) -> DataFrame:
     """Stations mostly empty or mostly full during weekday peaks, where bikes need moving.
 
     Peaks are 07:00-10:00 and 17:00-20:00 Paris local time, Monday to Friday,
     over deduplicated readings with both counts. One row per (station, peak)
-    with at least ``min_readings`` readings whose empty or full share reaches
-    ``share``.
+    whose empty or full share reaches ``share``; ``readings`` tells how many back it.
     """
     rows = _readings(spark, data_dir).filter(
         F.col("numbikesavailable").isNotNull() & F.col("numdocksavailable").isNotNull()
@@ -208,9 +205,7 @@ def rebalancing_hotspots(
         (F.count_if(F.col("numbikesavailable") == 0) / F.count(F.lit(1))).alias("empty_share"),
         (F.count_if(F.col("numdocksavailable") == 0) / F.count(F.lit(1))).alias("full_share"),
     )
-    return agg.filter(
-        (F.col("readings") >= min_readings) & ((F.col("empty_share") >= share) | (F.col("full_share") >= share))
-    )
+    return agg.filter((F.col("empty_share") >= share) | (F.col("full_share") >= share))
 
 
 # --- message-level reports ------------------------------------------------------
@@ -310,7 +305,7 @@ def weather_event_time_column() -> Column:
     parsed = parse_json_text(text, _WEATHER_TEXT)
     day, hour = parsed["date"], parsed["hour_data"]
     ok = (
-        is_json_object(text, parsed)
+        is_json_object(parsed)
         & day.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$")
         & hour.rlike(r"^[0-9]{1,2}:[0-9]{2}$")
     )

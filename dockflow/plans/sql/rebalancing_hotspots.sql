@@ -13,6 +13,5 @@ SELECT stationcode, peak, count(*) AS readings,
        count(*) FILTER (WHERE numdocksavailable = 0) / count(*) AS full_share
 FROM t WHERE peak IS NOT NULL
 GROUP BY 1, 2
-HAVING count(*) >= 3
-   AND (count(*) FILTER (WHERE numbikesavailable = 0) / count(*) >= 0.5
-        OR count(*) FILTER (WHERE numdocksavailable = 0) / count(*) >= 0.5)
+HAVING count(*) FILTER (WHERE numbikesavailable = 0) / count(*) >= 0.5
+    OR count(*) FILTER (WHERE numdocksavailable = 0) / count(*) >= 0.5

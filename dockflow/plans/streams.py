@@ -139,7 +139,6 @@ def stream_weather_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weather window means as a complete-mode stream; returns the last emission."""
     base, s = landed_settings(spark, data_dir, "stream_weather_complete")
     s.tee_path = f"{base}/emitted"
-    s.console_rows = 20
     run_to_end(jobs.start_weather_window(spark, s, "console"))
     return last_batch(read_batches(spark, s.tee_path)).drop("_batch").select(
         "window_start", "window_end", "meteo_date", "avg_temperature", "avg_wind"

@@ -83,20 +83,19 @@ RESPONSE_SCHEMA = T.StructType(
     ]
 )
 
-CORRUPT_COLUMN = "_corrupt_record"
-
 # Accepted event-time text: a day 'yyyy-M-d' alone (midnight UTC), or an
 # ISO-8601 date-time with an offset or 'Z' and an optional fraction. Anything
 # else, such as a date-time without an offset or '20/03/2024', reads as NULL.
-EVENT_TIME_PATTERN = "yyyy-M-d['T'HH:mm:ss[.SSSSSSSSS]XXX]"
+EVENT_TIME_PATTERN = "[yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX][yyyy-M-d]"
 
 # Options of every JSON read: the strict event-time pattern, UTC for a bare day,
-# and the corrupt-record column that flags text that did not parse cleanly.
+# and standard JSON only (no single quotes, no NaN).
 JSON_READ_OPTIONS = {
     "mode": "PERMISSIVE",
     "timestampFormat": EVENT_TIME_PATTERN,
     "timeZone": "UTC",
-    "columnNameOfCorruptRecord": CORRUPT_COLUMN,
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
 }
 
 # Timestamps written as ISO-8601 with milliseconds and an explicit offset.
@@ -108,7 +107,3 @@ JSON_WRITE_OPTIONS = {
     "timeZone": "UTC",
 }
 
-
-def with_corrupt_column(schema: T.StructType) -> T.StructType:
-    """The schema plus the string column that receives unparsable text."""
-    return T.StructType(schema.fields + [T.StructField(CORRUPT_COLUMN, T.StringType())])

@@ -2,7 +2,8 @@
 
 Plans write intermediate tables, stream checkpoints and sink output under the
 folder the cluster names in ``spark.checkpoint.dir``. Only when that setting is
-missing (a local session) is a fresh folder created and registered.
+missing in a local session is a fresh folder created and registered; on a
+cluster that is an error.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         current = spark.sparkContext.getCheckpointDir()
         if current:
             return current.rsplit("/", 1)[0]
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="dockflow-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:

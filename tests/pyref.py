@@ -12,7 +12,7 @@ import re
 
 import pyarrow.parquet as pq
 
-ISO = re.compile(r"(\d{4})-(\d{1,2})-(\d{1,2})T(\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,9}))?(Z|[+-]\d{2}:\d{2})")
+ISO = re.compile(r"(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,9}))?(Z|[+-]\d{2}:\d{2})")
 DAY = re.compile(r"(\d{4})-(\d{1,2})-(\d{1,2})")
 STATION = ["duedate", "stationcode", "numbikesavailable", "numdocksavailable", "capacity", "nom_arrondissement_communes"]
 WEATHER = ["date", "hour_data", "temperature", "wind"]

@@ -170,9 +170,42 @@ def test_hot_instants_are_split_without_changing_the_pairs(spark, tmp_dir):
     _feed(spark, tmp_dir, "station_feed", st_rows, "velib_data")
     _feed(spark, tmp_dir, "weather_feed", we_rows, "meteo_data")
     s, w = stations(spark, tmp_dir), weather(spark, tmp_dir)
-    plain = join_on_time(s, w, hot_pairs=10**9)
-    split = join_on_time(s, w, hot_pairs=100, rows_per_split=4)
+    plain = join_on_time(s, w)
+    split = join_on_time(s, w, rows_per_split=4)
     assert split.count() == 30 * 7 + 1
     ok, why = same_multiset(rows_of_spark(split), rows_of_spark(plain))
     assert ok, why
     assert "xxhash64" in split._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_whole_json_objects_decode(spark):
+    from pyspark.sql import types as T
+
+    from dockflow.functions.json import is_json_object, parse_json_text
+
+    schema = T.StructType([T.StructField("capacity", T.IntegerType()), T.StructField("duedate", T.TimestampType())])
+    objects = {
+        '{"capacity": 7}': 7,
+        ' {"capacity": "x", "duedate": 1} ': None,
+        '{"capacity": 7, "duedate": "2024-3-9T10:00:00Z"}': 7,
+    }
+    others = ["{'capacity': 7}", '{"capacity": 7} xyz', '{"capacity": 7}{"capacity": 8}', "[1]", "7", "", None]
+    rows = spark.createDataFrame([(t,) for t in [*objects, *others]], "text string")
+    parsed = parse_json_text(F.col("text"), schema)
+    found = rows.select("text", is_json_object(parsed).alias("ok"), parsed["capacity"].alias("n"), parsed["duedate"].alias("t"))
+    result = {r.text: (r.ok, r.n, r.t) for r in found.collect()}
+    assert {text: result[text][:2] for text in objects} == {text: (True, n) for text, n in objects.items()}
+    assert result['{"capacity": 7, "duedate": "2024-3-9T10:00:00Z"}'][2] is None
+    assert all(result[text] == (False, None, None) for text in others)
+
+
+def test_instants_frequent_in_the_weather_only_are_split(spark):
+    import datetime as dt
+
+    from dockflow.operators.joins import join_on_time
+
+    noon = dt.datetime(2024, 1, 1, 12)
+    s = spark.createDataFrame([(0, 1, noon, 5, "Paris")], "partition int, offset long, duedate timestamp, numbikesavailable int, nom_arrondissement_communes string")
+    w = spark.createDataFrame([(0, i, noon, i, 1) for i in range(50)], "partition int, offset long, date timestamp, temperature int, wind int")
+    found = join_on_time(s, w, rows_per_split=4).collect()
+    assert sorted(r.weather_offset for r in found) == list(range(50))
