@@ -15,7 +15,8 @@ from pyspark.sql.functions import pandas_udf
 from dockflow.session import ship_to_executors
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 600_000
+REMEMBERED = 200_000
+ROWS_AT_ONCE = 500
 SHORT = 64
 NEVER = 1 << 62
 
@@ -178,8 +179,14 @@ def byte_bpe(spark: SparkSession, path: str, split: str = SPLIT) -> tuple:
     little-endian unsigned 32-bit integer, special tokens never among them.
     ``decode`` turns that into the text's UTF-8 bytes. NULL counts as empty.
     The file, whose size is the vocabulary's, is read here and sent to the executors.
+
+    Sets the session to pass at most ``ROWS_AT_ONCE`` rows to Python at a time, as
+    a batch of texts and its ids stay in memory together.
     """
     ship_to_executors(spark)
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(batch)) <= ROWS_AT_ONCE:
+        spark.conf.set(batch, ROWS_AT_ONCE)
     with open(path, "rb") as file:
         ranks_file = spark.sparkContext.broadcast(file.read())
 
