@@ -6,17 +6,20 @@ both feeds, and the result log of the streaming bike job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dockflow.functions.json import is_json_object, parse_json_text
 from dockflow.functions.time import hour_start, in_zone, local_wall_time_to_instant, minute_start
+from dockflow.operators.ingest import decode_messages
 from dockflow.operators.readings import READING_FIELDS, dedup_polls, invalid_reason, latest_per_station
 from dockflow.operators.sequences import with_next, with_previous, with_running_max_before
 from dockflow.operators.windows import in_commune, time_window
 from dockflow.plans.inputs import feed, stations, table
-from dockflow.schemas import STATION_FIELDS
+from dockflow.schemas import STATION_FIELDS, WEATHER_SCHEMA
+from dockflow.session import materialize
 
 TIMED = ("partition", "offset", "timestamp")
 
@@ -83,12 +86,12 @@ def station_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_stations(spark: SparkSession, data_dir: str, threshold_hours: float = 6.0) -> DataFrame:
     """Stations whose newest reading lags the feed's newest by more than ``threshold_hours``.
 
-    The feed's newest time is a one-row aggregate, joined to the per-station
-    maxima as a broadcast of that single row.
+    The feed's newest time is the greatest of the per-station maxima, joined to
+    them as a broadcast of that single row.
     """
     rows = stations(spark, data_dir).filter(F.col("stationcode").isNotNull() & F.col("duedate").isNotNull())
-    per_station = rows.groupBy("stationcode").agg(F.max("duedate").alias("last_duedate"))
-    feed_time = rows.agg(F.max("duedate").alias("feed_time")).withColumn("_one", F.lit(1))
+    per_station = materialize(rows.groupBy("stationcode").agg(F.max("duedate").alias("last_duedate")))
+    feed_time = per_station.agg(F.max("last_duedate").alias("feed_time")).withColumn("_one", F.lit(1))
     joined = per_station.withColumn("_one", F.lit(1)).join(F.broadcast(feed_time), "_one")
     behind = _seconds_between(F.col("feed_time"), F.col("last_duedate")) / 3600.0
     return joined.filter(behind > threshold_hours).select(
@@ -299,37 +302,24 @@ def topic_throughput_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 _WEATHER_TEXT = T.StructType([T.StructField("date", T.StringType()), T.StructField("hour_data", T.StringType())])
 
 
-def weather_event_time_column() -> Column:
-    """Event time of a weather message from its day and hour texts, read as Paris wall time."""
-    text = F.col("value").cast("string")
-    parsed = parse_json_text(text, _WEATHER_TEXT)
-    day, hour = parsed["date"], parsed["hour_data"]
-    ok = (
-        is_json_object(parsed)
-        & day.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$")
-        & hour.rlike(r"^[0-9]{1,2}:[0-9]{2}$")
-    )
-    return F.when(ok, local_wall_time_to_instant(F.concat_ws(" ", day, hour), "yyyy-M-d H:mm"))
+def _timed_weather(spark: SparkSession, data_dir: str, fields: Sequence[T.StructField] = ()) -> DataFrame:
+    """Each weather message's ``fields`` and event_time: its day and hour texts read as Paris wall time."""
+    schema = T.StructType([*_WEATHER_TEXT.fields, *fields])
+    rows = decode_messages(feed(spark, data_dir, "weather_feed"), schema)
+    day, hour = F.col("date"), F.col("hour_data")
+    ok = day.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$") & hour.rlike(r"^[0-9]{1,2}:[0-9]{2}$")
+    event_time = F.when(ok, local_wall_time_to_instant(F.concat_ws(" ", day, hour), "yyyy-M-d H:mm"))
+    return rows.withColumn("event_time", event_time)
 
 
 def weather_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """True event time of each weather message from its day and hour fields, Paris local time."""
-    return feed(spark, data_dir, "weather_feed").select(
-        "partition", "offset", weather_event_time_column().alias("event_time")
-    )
-
-
-def _timed_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    from dockflow.operators.ingest import decode_weather
-
-    msgs = feed(spark, data_dir, "weather_feed").select(
-        "partition", "offset", "value", weather_event_time_column().alias("event_time")
-    )
-    return decode_weather(msgs, keep=("partition", "offset", "event_time")).filter(F.col("event_time").isNotNull())
+    return _timed_weather(spark, data_dir).select("partition", "offset", "event_time")
 
 
 def _hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _timed_weather(spark, data_dir).groupBy(hour_start(F.col("event_time")).alias("hour_start")).agg(
+    rows = _timed_weather(spark, data_dir, [WEATHER_SCHEMA["temperature"], WEATHER_SCHEMA["wind"]])
+    return rows.where("event_time is not null").groupBy(hour_start(F.col("event_time")).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.avg("temperature").alias("avg_temperature"),
         F.avg("wind").alias("avg_wind"),
@@ -374,14 +364,7 @@ RAIN_WORDS = ["pluie", "averse"]
 
 
 def _hourly_sky(spark: SparkSession, data_dir: str) -> DataFrame:
-    from dockflow.operators.ingest import decode_messages
-
-    msgs = feed(spark, data_dir, "weather_feed").select(
-        "partition", "offset", "value", weather_event_time_column().alias("event_time")
-    )
-    sky = decode_messages(msgs, _SKY, keep=("event_time",)).filter(
-        F.col("event_time").isNotNull() & F.col("text").isNotNull()
-    )
+    sky = _timed_weather(spark, data_dir, _SKY.fields).where("event_time is not null and text is not null")
     return sky.groupBy(hour_start(F.col("event_time")).alias("hour_start")).agg(F.min("text").alias("sky"))
 
 

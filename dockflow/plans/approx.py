@@ -16,6 +16,7 @@ from dockflow.functions.time import day_label, hour_start
 from dockflow.operators.readings import dedup_polls
 from dockflow.operators.windows import in_commune, windowed_agg
 from dockflow.plans.inputs import stations
+from dockflow.session import materialize
 
 # Relative standard deviation of the distinct-count sketch: 2% keeps 95% of
 # estimates within about 4% of the truth even for a thousand stations.
@@ -71,8 +72,8 @@ def approx_top_stations(spark: SparkSession, data_dir: str, share: float = 0.01)
     broadcast to the per-station counts.
     """
     rows = stations(spark, data_dir).filter(F.col("stationcode").isNotNull())
-    per = rows.groupBy("stationcode").agg(F.count(F.lit(1)).alias("messages"))
-    total = rows.agg(F.count(F.lit(1)).alias("n")).withColumn("_one", F.lit(1))
+    per = materialize(rows.groupBy("stationcode").agg(F.count(F.lit(1)).alias("messages")))
+    total = per.agg(F.sum("messages").alias("n")).withColumn("_one", F.lit(1))
     joined = per.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
     return joined.filter(F.col("messages") > F.col("n") * share).select(
         "stationcode",

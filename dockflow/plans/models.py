@@ -13,10 +13,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.functions.time import hour_start
+from dockflow.functions.time import hour_start, in_zone
 from dockflow.operators.readings import dedup_polls
 from dockflow.plans.analytics import _hourly_weather
 from dockflow.plans.inputs import stations
+from dockflow.session import materialize
 
 HOURS = list(range(24))
 
@@ -26,14 +27,14 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per station: mean occupancy (bikes / capacity) for each hour of the day, 24 columns.
+    """Per station: mean occupancy (bikes / capacity) for each hour of the Paris day, 24 columns.
 
     Hours without readings take the station's overall mean occupancy.
     """
     rows = _readings(spark, data_dir).filter(F.col("numbikesavailable").isNotNull() & (F.col("capacity") > 0))
     rows = rows.select(
         "stationcode",
-        F.hour("duedate").alias("hod"),
+        F.hour(in_zone(F.col("duedate"))).alias("hod"),
         (F.col("numbikesavailable") / F.col("capacity")).alias("occ"),
     )
     wide = rows.groupBy("stationcode").pivot("hod", HOURS).agg(F.avg("occ"))
@@ -81,7 +82,10 @@ def hourly_station_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows (station, hour) with the mean bikes of that hour, the next hour's mean and its weather."""
+    """Rows (station, hour) with the mean bikes of that hour, its hour of the Paris day, and the next hour's weather.
+
+    ``bikes_next``, the next hour's mean, is NULL where the station has no reading then.
+    """
     per_hour = _readings(spark, data_dir).filter(F.col("numbikesavailable").isNotNull()).groupBy(
         "stationcode", hour_start(F.col("duedate")).alias("hour_start")
     ).agg(F.avg("numbikesavailable").alias("bikes"))
@@ -95,12 +99,12 @@ def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("avg_temperature").alias("temp_next"),
         F.col("avg_wind").alias("wind_next"),
     )
-    rows = per_hour.join(nxt, ["stationcode", "hour_start"]).join(weather, "hour_start", "left")
+    rows = per_hour.join(nxt, ["stationcode", "hour_start"], "left").join(weather, "hour_start", "left")
     return rows.select(
         "stationcode",
         "hour_start",
         "bikes",
-        F.hour("hour_start").alias("hod"),
+        F.hour(in_zone(F.col("hour_start"))).alias("hod"),
         F.coalesce("temp_next", F.lit(0.0)).alias("temp_next"),
         F.coalesce("wind_next", F.lit(0.0)).alias("wind_next"),
         F.col("temp_next").isNotNull().cast("double").alias("has_weather"),
@@ -108,32 +112,47 @@ def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def availability_forecast_model(spark: SparkSession, data_dir: str, train_share: float = 0.8) -> DataFrame:
-    """Hour-ahead forecast of each station's mean bikes available, evaluated on held-out later hours.
-
-    A linear model on the current hour's mean, the hour of day (one-hot) and
-    the next hour's forecast weather is fitted on the earlier ``train_share``
-    of the time span and applied to the rest. Columns: stationcode,
-    hour_start (of the predicted hour), predicted, actual, current.
-    """
-    rows = forecast_features(spark, data_dir)
-    bounds = rows.agg(F.min(F.unix_seconds("hour_start")).alias("lo"), F.max(F.unix_seconds("hour_start")).alias("hi"))
-    cut = bounds.select((F.col("lo") + (F.col("hi") - F.col("lo")) * train_share).alias("cut"))
-    split = rows.withColumn("_one", F.lit(1)).join(F.broadcast(cut.withColumn("_one", F.lit(1))), "_one")
-    train = split.filter(F.unix_seconds("hour_start") < F.col("cut")).drop("cut", "_one")
-    test = split.filter(F.unix_seconds("hour_start") >= F.col("cut")).drop("cut", "_one")
-    pipeline = Pipeline(
+def _forecaster() -> Pipeline:
+    """Linear regression of the next hour's mean on this hour's, the hour of day (one-hot) and the weather to come."""
+    return Pipeline(
         stages=[
             OneHotEncoder(inputCols=["hod"], outputCols=["hod_vec"], handleInvalid="keep"),
             VectorAssembler(inputCols=["bikes", "hod_vec", "temp_next", "wind_next", "has_weather"], outputCol="features"),
             LinearRegression(featuresCol="features", labelCol="bikes_next", predictionCol="predicted", regParam=0.0),
         ]
     )
-    model = pipeline.fit(train)
-    return model.transform(test).select(
+
+
+def _forecasts(model, rows: DataFrame, *more) -> DataFrame:
+    return model.transform(rows).select(
         "stationcode",
         (F.col("hour_start") + F.expr("INTERVAL 1 HOUR")).alias("hour_start"),
         "predicted",
-        F.col("bikes_next").alias("actual"),
         F.col("bikes").alias("current"),
+        *more,
     )
+
+
+def availability_forecast_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's mean bikes in the hour after that of its latest reading, as predicted from all earlier hours.
+
+    Columns: stationcode, hour_start (of the predicted hour), predicted and
+    current (the mean of the latest hour with readings).
+    """
+    rows = materialize(forecast_features(spark, data_dir))
+    model = _forecaster().fit(rows.where("bikes_next is not null"))
+    latest = rows.groupBy("stationcode").agg(F.max_by(F.struct(*rows.columns[1:]), "hour_start").alias("latest"))
+    return _forecasts(model, latest.select("stationcode", "latest.*"))
+
+
+def held_out_forecasts(spark: SparkSession, data_dir: str, train_share: float = 0.8) -> DataFrame:
+    """How the forecast does: learnt from the first ``train_share`` of the time span, applied to the rest.
+
+    Columns as in :func:`availability_forecast_model`, and the actual mean.
+    """
+    rows = materialize(forecast_features(spark, data_dir).where("bikes_next is not null"))
+    time = F.unix_seconds("hour_start")
+    first, last = rows.agg(F.min(time), F.max(time)).first()
+    cut = first + (last - first) * train_share
+    model = _forecaster().fit(rows.where(time < cut))
+    return _forecasts(model, rows.where(time >= cut), F.col("bikes_next").alias("actual"))

@@ -24,6 +24,7 @@ from dockflow.operators.sequences import with_next, with_previous
 from dockflow.plans.inputs import responses
 from dockflow.functions.time import local_wall_time_to_instant
 from dockflow.schemas import JSON_READ_OPTIONS, STATION_FIELDS, STATION_TOPIC, WEATHER_FIELDS, WEATHER_TOPIC
+from dockflow.session import materialize, work_dir
 from dockflow.sources.topics import write_topic
 
 STATION = "station_responses"
@@ -100,25 +101,48 @@ def refined_ranked_records(
     return ranked.select("response_id", F.col("rank").alias("pos"), *STATION_FIELDS)
 
 
+def station_messages(responses_df: DataFrame, pick: int | None = None) -> DataFrame:
+    """Rows that the station producer publishes: refined, newest first, 500 per response, or only rank ``pick``."""
+    ranked = refined_ranked_records(responses_df)
+    return ranked if pick is None else pick_position(ranked, pick).drop("pos")
+
+
+def weather_messages(responses_df: DataFrame, pick: int | None = None) -> DataFrame:
+    """Rows that the weather producer publishes: one per numbered hour, or only position ``pick``."""
+    hours = flatten_numbered(responses_df)
+    return hours if pick is None else pick_position(hours, pick).drop("pos")
+
+
+def publish(rows: DataFrame, topic: str, fields: list[str], target: str = "kafka", **where) -> None:
+    """Publish each row as one unkeyed UTF-8 JSON message of ``fields`` (in order, nulls kept)."""
+    write_topic(encode_messages(rows, fields), topic, target, **where)
+
+
+def _published(spark: SparkSession, rows: DataFrame, topic: str, fields: list[str]) -> DataFrame:
+    """``rows``, once each has gone to a new topic folder as one message."""
+    rows = materialize(rows)
+    publish(rows, topic, fields, "files", path=work_dir(spark, topic))
+    return rows
+
+
 def publish_station_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Station messages the producer publishes: refined, newest first, 500 per response."""
-    return refined_ranked_records(responses(spark, data_dir, STATION))
+    """Publish the refined station records of every response, newest first, 500 each; returns them."""
+    return _published(spark, station_messages(responses(spark, data_dir, STATION)), STATION_TOPIC, STATION_FIELDS)
 
 
 def publish_station_pick(spark: SparkSession, data_dir: str, pos: int = 10) -> DataFrame:
-    """The one station message a single-pick producer publishes per response: the record at rank ``pos``."""
-    ranked = refined_ranked_records(responses(spark, data_dir, STATION))
-    return pick_position(ranked, pos).select("response_id", *STATION_FIELDS)
+    """Publish one station message per response, the refined record at rank ``pos``; returns them."""
+    return _published(spark, station_messages(responses(spark, data_dir, STATION), pos), STATION_TOPIC, STATION_FIELDS)
 
 
 def publish_weather_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weather messages published per response: one per numbered hour."""
-    return flatten_numbered(responses(spark, data_dir, WEATHER))
+    """Publish one weather message per numbered hour of every response; returns them."""
+    return _published(spark, weather_messages(responses(spark, data_dir, WEATHER)), WEATHER_TOPIC, WEATHER_FIELDS)
 
 
 def publish_weather_pick(spark: SparkSession, data_dir: str, pos: int = 10) -> DataFrame:
-    """The one weather message a single-pick producer publishes per response: hour11."""
-    return pick_weather_hour(spark, data_dir, pos)
+    """Publish one weather message per response, that of hour11; returns them."""
+    return _published(spark, weather_messages(responses(spark, data_dir, WEATHER), pos), WEATHER_TOPIC, WEATHER_FIELDS)
 
 
 FACETS = ["name", "is_installed", "is_renting", "is_returning", "nom_arrondissement_communes", "duedate"]
@@ -227,27 +251,6 @@ def station_directory_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def publish(rows: DataFrame, topic: str, fields: list[str], target: str = "kafka", **where) -> None:
-    """Publish each row as one unkeyed UTF-8 JSON message of ``fields`` (in order, nulls kept)."""
-    write_topic(encode_messages(rows, fields), topic, target, **where)
-
-
-def publish_station_messages(
-    spark: SparkSession, data_dir: str, target: str = "kafka", pick: int | None = None, **where
-) -> None:
-    """Publish the refined, ranked station records (or only rank ``pick``) to the station topic."""
-    rows = publish_station_records(spark, data_dir) if pick is None else publish_station_pick(spark, data_dir, pick)
-    publish(rows, STATION_TOPIC, STATION_FIELDS, target, **where)
-
-
-def publish_weather_messages(
-    spark: SparkSession, data_dir: str, target: str = "kafka", pick: int | None = None, **where
-) -> None:
-    """Publish every numbered hour (or only position ``pick``) of the weather responses to the weather topic."""
-    rows = publish_weather_hours(spark, data_dir) if pick is None else publish_weather_pick(spark, data_dir, pick)
-    publish(rows, WEATHER_TOPIC, WEATHER_FIELDS, target, **where)
-
-
 _HOUR_TEXT = T.StructType(
     [
         T.StructField("date", T.StringType()),

@@ -1,92 +1,17 @@
-"""Document collections for result rows: MongoDB, or a folder of JSON documents.
+"""MongoDB as a target of the document sink.
 
-Sinks talk to a collection through two calls, both idempotent so that a
+The sink talks to a collection through two calls, both idempotent so that a
 replayed micro-batch changes nothing:
 
 * ``insert_many(docs)`` inserts documents and ignores ids already present;
 * ``upsert_many(docs)`` replaces the document with the same id or inserts it.
-
-:class:`MongoCollection` maps them onto pymongo. :class:`FolderCollection`
-keeps one JSON file per document in a folder on a shared file system, for
-runs without a database; an insert that finds the file already present is the
-duplicate-id case.
 """
 
 from __future__ import annotations
 
-import json
-import os
-import re
-import uuid
 from collections.abc import Iterable
 
 
-def _file_name(doc_id: str) -> str:
-    return re.sub(r"[^A-Za-z0-9_.-]", "_", doc_id) + ".json"
-
-
-class FolderCollection:
-    """A document collection kept as one JSON file per document id."""
-
-    def __init__(self, path: str):
-        self.path = path
-
-    def _ensure(self) -> None:
-        os.makedirs(self.path, exist_ok=True)
-
-    def insert_many(self, docs: Iterable[dict]) -> int:
-        """Insert documents, skipping ids already present; returns how many were new.
-
-        Each document is written to a temporary file first and published with
-        a hard link, which fails when the id exists; a task killed mid-write
-        therefore never leaves a partial document under a real id.
-        """
-        self._ensure()
-        new = 0
-        for doc in docs:
-            target = os.path.join(self.path, _file_name(str(doc["_id"])))
-            if os.path.exists(target):
-                continue
-            tmp = f"{target}.{uuid.uuid4().hex}.tmp"
-            with open(tmp, "w", encoding="utf-8") as f:
-                json.dump(doc, f, ensure_ascii=False)
-            try:
-                os.link(tmp, target)
-                new += 1
-            except FileExistsError:
-                pass
-            finally:
-                os.unlink(tmp)
-        return new
-
-    def upsert_many(self, docs: Iterable[dict]) -> int:
-        """Replace or insert documents by id; returns how many were written."""
-        self._ensure()
-        n = 0
-        for doc in docs:
-            target = os.path.join(self.path, _file_name(str(doc["_id"])))
-            tmp = f"{target}.{uuid.uuid4().hex}.tmp"
-            with open(tmp, "w", encoding="utf-8") as f:
-                json.dump(doc, f, ensure_ascii=False)
-            os.replace(tmp, target)
-            n += 1
-        return n
-
-    def close(self) -> None:
-        """Nothing to release for a folder."""
-        return None
-
-
-class FolderCollectionFactory:
-    """Picklable factory of :class:`FolderCollection` for executors."""
-
-    def __init__(self, path: str):
-        self.path = path
-
-    def __call__(self) -> FolderCollection:
-        return FolderCollection(self.path)
-
-
 class MongoCollection:
     """A MongoDB collection behind the sink calls (needs pymongo on the executors)."""
 

@@ -30,7 +30,6 @@ from dockflow.operators.joins import bikes_and_weather
 from dockflow.operators.windows import bike_availability, flat_window, labelled, weather_summary
 from dockflow.schemas import STATION_SCHEMA, STATION_TOPIC, WEATHER_SCHEMA, WEATHER_TOPIC
 from dockflow.session import use_utc
-from dockflow.sources.documents import FolderCollectionFactory
 from dockflow.sources.topics import read_topic
 from dockflow.streaming.sinks import ConsoleSink, DocumentSink, JsonLinesSink
 
@@ -63,6 +62,8 @@ class StreamSettings:
     query_name: str | None = None
     console_rows: int | None = None
     tee_path: str | None = None
+    source_options: dict[str, str] = field(default_factory=dict)
+    pick: int | None = None
 
 
 def _topic(spark: SparkSession, settings: StreamSettings, topic: str) -> DataFrame:
@@ -77,6 +78,7 @@ def _topic(spark: SparkSession, settings: StreamSettings, topic: str) -> DataFra
         streaming=True,
         starting_offsets=settings.starting_offsets,
         max_files_per_trigger=settings.max_files_per_trigger,
+        options=settings.source_options,
     )
 
 
@@ -137,7 +139,7 @@ def _documents(settings: StreamSettings):
         return settings.collection_factory
     if not settings.output:
         raise ValueError("a collection factory or an output folder is required")
-    return FolderCollectionFactory(settings.output)
+    return settings.output
 
 
 def bikes_window_result(spark: SparkSession, settings: StreamSettings) -> DataFrame:
@@ -269,6 +271,35 @@ def start_directory_history(spark: SparkSession, settings: StreamSettings) -> St
     return _start(records, HistoryMergeSink(settings.output), "append", settings)
 
 
+def start_publishing(spark: SparkSession, settings: StreamSettings, kind: str = "station") -> StreamingQuery:
+    """Publish the messages of landed API responses to their topic as the response files arrive.
+
+    Response files are read from ``settings.station_path`` or ``weather_path``.
+    Messages go to Kafka if ``bootstrap_servers`` is set, and else to the topic
+    folder ``settings.output``. With ``pick``, each response gives only the message
+    at that position. A batch replayed after a failure publishes its messages
+    again, as Kafka has no transaction for Spark's writes.
+    """
+    from dockflow.plans.responses import publish, station_messages, weather_messages
+    from dockflow.schemas import STATION_FIELDS, WEATHER_FIELDS
+    from dockflow.sources.responses import read_response_files
+
+    use_utc(spark)
+    station = kind == "station"
+    path = settings.station_path if station else settings.weather_path
+    messages = station_messages if station else weather_messages
+    topic, fields = (STATION_TOPIC, STATION_FIELDS) if station else (WEATHER_TOPIC, WEATHER_FIELDS)
+    if settings.bootstrap_servers:
+        where = {"target": "kafka", "bootstrap_servers": settings.bootstrap_servers}
+    else:
+        where = {"target": "files", "path": settings.output}
+
+    def send(batch: DataFrame, batch_id: int) -> None:
+        publish(messages(batch, settings.pick), topic, fields, **where)
+
+    return _start(read_response_files(spark, path, True, _file_options(settings)), send, "append", settings)
+
+
 def _file_options(settings: StreamSettings) -> dict:
     return {"maxFilesPerTrigger": str(settings.max_files_per_trigger)} if settings.max_files_per_trigger else {}
 
@@ -286,6 +317,8 @@ JOBS = {
     "land_weather_messages": lambda spark, s: start_landing(spark, s, "weather"),
     "station_state": start_station_state,
     "station_directory_history": start_directory_history,
+    "publish_station_responses": lambda spark, s: start_publishing(spark, s, "station"),
+    "publish_weather_responses": lambda spark, s: start_publishing(spark, s, "weather"),
 }
 
 
@@ -313,6 +346,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--mongo-collection")
     parser.add_argument("--station-pattern", default="*.parquet")
     parser.add_argument("--weather-pattern", default="*.parquet")
+    parser.add_argument(
+        "--source-option",
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="option of the message source, such as maxOffsetsPerTrigger=1000000 or kafka.security.protocol=SSL",
+    )
+    parser.add_argument("--pick", type=int, help="publish only the message at this position of each response")
     parser.add_argument("--processing-time", help="trigger interval such as '10 seconds'")
     parser.add_argument(
         "--available-now", action="store_true", help="process what is available now, then stop (backfill)"
@@ -336,6 +377,8 @@ def main(argv: list[str] | None = None) -> None:
         collection_factory=factory,
         trigger=_trigger(args),
         query_name=args.job,
+        source_options=dict(option.split("=", 1) for option in args.source_option),
+        pick=args.pick,
     )
     spark = (
         SparkSession.builder.appName(f"dockflow-{args.job}")

@@ -133,57 +133,67 @@ def _write_documents(
 
 
 class DocumentSink:
-    """Writes each non-empty micro-batch to a document collection from the executors.
-
-    ``mode="insert"`` adds one document per row with id
-    ``query|batch_id|key...`` and ignores ids already present, so a replay
-    inserts nothing twice. ``mode="upsert"`` keeps one document per key with
-    id ``query|key...``, replaced by every batch that changes it. NULL values
-    are stored as nulls. A partition without rows opens no connection.
+    """Writes each non-empty micro-batch as documents: to a JSON dataset, or to a document database.
+
+    ``target`` is a folder on any file system that Spark can write, or a
+    picklable function that opens a collection (see
+    :mod:`dockflow.sources.documents`) on an executor. ``mode="insert"`` adds one
+    document per row with id ``query|batch_id|key...``; ``mode="upsert"`` keeps one
+    document per key with id ``query|key...``, replaced by every batch that
+    changes it. NULL values are stored as nulls.
+
+    A folder has one dataset per micro-batch, which a replay overwrites. An
+    upsert writes only the documents that its batch changed;
+    :func:`read_documents` takes the newest of each id. In a database, an id that
+    is already present is ignored or replaced. A partition without rows opens no
+    connection.
     """
 
     def __init__(
-        self,
-        collection_factory: Callable,
-        query_name: str,
-        key: Sequence[str],
-        mode: str = "insert",
-        chunk: int = 500,
+        self, target: str | Callable, query_name: str, key: Sequence[str], mode: str = "insert", chunk: int = 500
     ):
         if mode not in ("insert", "upsert"):
             raise ValueError("mode must be insert or upsert")
-        self.factory = collection_factory
+        self.target = target
         self.query_name = query_name
         self.key = list(key)
         self.mode = mode
         self.chunk = chunk
 
     def documents(self, df: DataFrame, batch_id: int) -> DataFrame:
-        """Rows (_id, doc) where doc is the JSON text of the document."""
-        with_batch = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        """``df`` with batch_id and the document's ``_id``."""
         key_text = [F.coalesce(F.col(k).cast("string"), F.lit("null")) for k in self.key]
         prefix = [F.lit(self.query_name)] + ([] if self.mode == "upsert" else [F.lit(str(batch_id))])
-        return with_batch.select(
-            F.concat_ws("|", *prefix, *key_text).alias("_id"),
-            F.to_json(F.struct(*[F.col(c) for c in with_batch.columns]), JSON_WRITE_OPTIONS).alias("doc"),
+        return df.withColumns(
+            {"batch_id": F.lit(batch_id).cast("long"), "_id": F.concat_ws("|", *prefix, *key_text)}
         )
 
     def __call__(self, df: DataFrame, batch_id: int) -> None:
         with _PersistedBatch(df) as has_rows:
             if not has_rows:
                 return
+            docs = self.documents(df, batch_id)
+            if isinstance(self.target, str):
+                docs.write.mode("overwrite").options(**JSON_WRITE_OPTIONS).json(batch_folder(self.target, batch_id))
+                return
             from dockflow.session import ship_to_executors
 
             ship_to_executors(df.sparkSession)
-            factory, mode, chunk = self.factory, self.mode, self.chunk
-            self.documents(df, batch_id).foreachPartition(lambda rows: _write_documents(rows, factory, mode, chunk))
+            factory, mode, chunk = self.target, self.mode, self.chunk
+            texts = docs.select("_id", F.to_json(F.struct(*docs.columns), JSON_WRITE_OPTIONS).alias("doc"))
+            texts.foreachPartition(lambda rows: _write_documents(rows, factory, mode, chunk))
 
 
 def read_documents(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """Documents of a :class:`~dockflow.sources.documents.FolderCollection` as rows (none if empty)."""
-    if not paths_exist(spark, f"{path.rstrip('/')}/*.json"):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("pathGlobFilter", "*.json").json(path)
+    """The documents that a :class:`DocumentSink` keeps in folder ``path``, as rows (none if nothing was written).
+
+    ``schema`` names the fields wanted, batch_id among them. Of documents with
+    one id, which only upserts leave, the newest counts.
+    """
+    wanted = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    rows = read_json_log(spark, path, T.StructType([*wanted.fields, T.StructField("_id", T.StringType())]))
+    newest = F.max_by(F.struct(*wanted.names), "batch_id").alias("newest")
+    return rows.groupBy("_id").agg(newest).select("newest.*")
 
 
 class ParquetBatchSink:

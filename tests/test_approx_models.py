@@ -90,7 +90,7 @@ def test_profile_clusters_assign_every_station(spark, sf001):
 
 
 def test_forecast_beats_the_mean_on_held_out_hours(spark, sf001):
-    pred = models.availability_forecast_model(spark, sf001)
+    pred = models.held_out_forecasts(spark, sf001)
     rows = pred.collect()
     assert rows
     features = models.forecast_features(spark, sf001)
@@ -98,3 +98,11 @@ def test_forecast_beats_the_mean_on_held_out_hours(spark, sf001):
     rmse = math.sqrt(sum((r["predicted"] - r["actual"]) ** 2 for r in rows) / len(rows))
     baseline = math.sqrt(sum((mean - r["actual"]) ** 2 for r in rows) / len(rows))
     assert rmse < baseline
+
+
+def test_every_station_gets_a_forecast_of_its_next_hour(spark, sf001):
+    got = models.availability_forecast_model(spark, sf001)
+    latest = models.hourly_station_features(spark, sf001).groupBy("stationcode").agg(F.max("hour_start").alias("at"))
+    late = got.join(latest, "stationcode").where(F.unix_seconds("hour_start") - F.unix_seconds("at") == 3600)
+    assert got.count() == late.count() == latest.where("stationcode is not null").count()
+    assert got.where("predicted is null").count() == 0

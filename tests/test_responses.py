@@ -146,14 +146,18 @@ def test_published_messages_read_back(spark, sf001, tmp_dir):
     from pyspark.sql import functions as F
 
     from dockflow.operators.ingest import decode_station, decode_weather
+    from dockflow.plans.inputs import responses
+    from dockflow.schemas import STATION_FIELDS, WEATHER_FIELDS
     from dockflow.sources.topics import read_topic
 
-    R.publish_station_messages(spark, sf001, "files", path=f"{tmp_dir}/st")
+    landed = responses(spark, sf001, R.STATION)
+    R.publish(R.station_messages(landed), "velib_data", STATION_FIELDS, "files", path=f"{tmp_dir}/st")
     back = decode_station(read_topic(spark, "velib_data", "files", path=f"{tmp_dir}/st", streaming=False), keep=())
     expected = R.publish_station_records(spark, sf001).drop("response_id", "pos")
     ok, why = same_multiset(rows_of_spark(back), rows_of_spark(expected))
     assert ok, why
-    R.publish_weather_messages(spark, sf001, "files", pick=10, path=f"{tmp_dir}/we")
+    landed = responses(spark, sf001, R.WEATHER)
+    R.publish(R.weather_messages(landed, 10), "meteo_data", WEATHER_FIELDS, "files", path=f"{tmp_dir}/we")
     back = decode_weather(read_topic(spark, "meteo_data", "files", path=f"{tmp_dir}/we", streaming=False), keep=())
     expected = R.pick_weather_hour(spark, sf001).drop("response_id")
     ok, why = same_multiset(rows_of_spark(back), rows_of_spark(expected))

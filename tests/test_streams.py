@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockflow.plans import feeds, streams
-from dockflow.sources.documents import FolderCollection, FolderCollectionFactory
 from dockflow.streaming.sinks import DocumentSink, JsonLinesSink, ParquetBatchSink, read_documents
 from tests.helpers import rows_of_spark, same_multiset
 
@@ -79,7 +78,7 @@ def test_sinks_skip_empty_batches_and_replays(spark, tmp_dir):
     assert not os.path.exists(os.path.join(tmp_dir, "pq"))
 
     coll = os.path.join(tmp_dir, "docs")
-    sink = DocumentSink(FolderCollectionFactory(coll), "q", ["date"], "insert")
+    sink = DocumentSink(coll, "q", ["date"], "insert")
     sink(empty, 0)
     assert not os.path.exists(coll)
     sink(rows, 5)
@@ -88,19 +87,70 @@ def test_sinks_skip_empty_batches_and_replays(spark, tmp_dir):
     assert sorted(rows_of_spark(docs), key=str) == [("2024-01-01", 1, 5), ("2024-01-02", None, 5)]
 
     up = os.path.join(tmp_dir, "upsert")
-    usink = DocumentSink(FolderCollectionFactory(up), "q", ["date"], "upsert")
+    usink = DocumentSink(up, "q", ["date"], "upsert")
     usink(rows, 1)
     usink(spark.createDataFrame([("2024-01-01", 7)], "date string, n long"), 2)
     docs = read_documents(spark, up, "date string, n long, batch_id long")
     assert sorted(rows_of_spark(docs), key=str) == [("2024-01-01", 7, 2), ("2024-01-02", None, 1)]
 
 
-def test_folder_collection_ignores_duplicate_ids(tmp_dir):
-    c = FolderCollection(os.path.join(tmp_dir, "c"))
-    assert c.insert_many([{"_id": "a", "v": 1}, {"_id": "b", "v": 2}]) == 2
-    assert c.insert_many([{"_id": "a", "v": 9}]) == 0
-    assert c.upsert_many([{"_id": "a", "v": 3}]) == 1
-    assert len(os.listdir(c.path)) == 2
+def test_documents_reach_a_database_without_empty_connections(spark, tmp_dir):
+    def connect():
+        import json
+        import uuid
+
+        class Collection:
+            """Stands in for a database: each connection is a file of the documents it got."""
+
+            def __init__(self):
+                self.file = open(os.path.join(tmp_dir, uuid.uuid4().hex), "w")
+
+            def insert_many(self, docs):
+                self.file.writelines(json.dumps(doc) + "\n" for doc in docs)
+
+            def close(self):
+                self.file.close()
+
+        return Collection()
+
+    rows = spark.createDataFrame([("2024-01-01", 1), ("2024-01-02", None)], "date string, n long")
+    sink = DocumentSink(connect, "q", ["date"])
+    sink(rows.where("n > 5"), 0)
+    assert not os.listdir(tmp_dir)
+    sink(rows.repartition(8), 1)
+    assert len(os.listdir(tmp_dir)) <= 2
+    got = sorted(rows_of_spark(spark.read.schema("_id string, date string, n long").json(tmp_dir)), key=str)
+    assert got == [("q|1|2024-01-01", "2024-01-01", 1), ("q|1|2024-01-02", "2024-01-02", None)]
+
+
+def test_documents_where_the_shared_folder_is_a_uri(spark, sf0001, tmp_dir, monkeypatch):
+    monkeypatch.setattr("dockflow.session.checkpoint_root", lambda _: f"file://{tmp_dir}")
+    _same(streams.upsert_bike_documents(spark, sf0001), feeds.bikes_by_window(spark, sf0001))
+    expected = feeds.weather_by_window_labelled(spark, sf0001)
+    _same(streams.weather_window_documents(spark, sf0001).drop("batch_id"), expected)
+
+
+def test_producer_publishes_arriving_responses(spark, tmp_dir):
+    from dockflow.sources.topics import read_topic
+    from dockflow.streaming import jobs
+
+    # Made-up responses in the weather API's form.
+    hours = ", ".join(f'"hour{i}": {{"date": "2024-3-20", "hour_data": "{i}:00", "temperature": {i}}}' for i in (1, 2))
+    os.makedirs(f"{tmp_dir}/landed")
+    for name, body in (("1_200", f'{{"hour_hour": {{{hours}}}}}'), ("2_503", "unavailable")):
+        with open(f"{tmp_dir}/landed/{name}.json", "w") as file:
+            file.write(body)
+    settings = jobs.StreamSettings(
+        checkpoint=f"{tmp_dir}/checkpoint",
+        weather_path=f"{tmp_dir}/landed",
+        output=f"{tmp_dir}/topic",
+        trigger={"availableNow": True},
+    )
+    for _ in range(2):  # the second run finds nothing new
+        streams.run_to_end(jobs.JOBS["publish_weather_responses"](spark, settings))
+    sent = read_topic(spark, "meteo_data", "files", path=settings.output, streaming=False)
+    texts = sorted(r.v for r in sent.select(F.col("value").cast("string").alias("v")).collect())
+    assert len(texts) == 2 and all('"wind":null' in text for text in texts)
 
 
 def test_job_command_line_runs_a_backfill(spark, data, tmp_dir):
