@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dockflow.plans import analytics, approx, feeds, models, responses
+from dockflow.plans import analytics, approx, city, feeds, models, responses
 
 PLANS = {
     "decode_station": feeds.decode_station_messages,
@@ -72,4 +72,7 @@ PLANS = {
     "rebalancing_hotspots": analytics.rebalancing_hotspots,
     "rain_effect_by_station": analytics.rain_effect_by_station,
     "forecast_revisions": responses.forecast_revisions,
+    "hourly_city_usage": city.hourly_city_usage,
+    "station_area_availability": city.station_area_availability,
+    "payload_field_profile": city.payload_field_profile,
 }
