@@ -34,24 +34,17 @@ def merge_runs(runs: DataFrame, n_runs: int, fan_in: int) -> DataFrame:
     return runs.drop(RUN)
 
 
-def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", fan_in: int = 8) -> DataFrame:
-    """One row per row of ``docs``: its id, keep_id, group_size, kept and text_sha256.
+def _grouped(texts: DataFrame, fan_in: int) -> DataFrame:
+    """``texts`` (id, text and row, a number of its own) with digest, first and members of each text's group, and kept.
 
-    Texts are equal when they are identical after each run of ASCII white space
-    became one space; SHA-256 and byte length together stand for the text. Of
-    equal texts the row with the smallest id stays. Defined results for odd
-    input: a NULL text is an empty text, and empty texts are equal to each
-    other; a NULL id is larger than any other; of rows that repeat both id and
-    text exactly one stays; other columns are ignored; an empty table gives an
-    empty result.
+    first and members are NULL for a text that no other row has.
     """
-    text = normalised(F.col(text_col))
     rows = materialize(
-        with_run(docs.select(F.col(id_col).alias("id"), text.alias("text"))).select(
+        with_run(texts).select(
             "id",
             F.unhex(F.sha2("text", 256)).alias("digest"),
             F.octet_length("text").alias("n_bytes"),
-            F.monotonically_increasing_id().alias("row"),
+            "row",
             RUN,
         )
     )
@@ -59,20 +52,39 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     runs = rows.groupBy(RUN, "digest", "n_bytes").agg(F.min(first).alias("first"), F.count("*").alias("members"))
     groups = merge_runs(runs, rows.rdd.getNumPartitions(), fan_in).where("members > 1")
     found = attach(rows, groups, ["digest", "n_bytes"])
-    alone = F.col("members").isNull()
-    return found.select(
+    return found.withColumn("kept", F.col("members").isNull() | (F.col("first.row") == F.col("row")))
+
+
+def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", fan_in: int = 8) -> DataFrame:
+    """One row per row of ``docs``: its id, keep_id, group_size, kept and text_sha256.
+
+    Texts are equal when they are identical after each run of ASCII white space
+    became one space; SHA-256 and byte length together stand for the text. Of
+    equal texts the row with the smallest id stays. Defined results for odd
+    input: a NULL text is an empty text, and empty texts are equal to each
+    other; a NULL id is larger than any other; of rows that repeat both id and
+    text exactly one stays; other columns are ignored; an empty table gives an
+    empty result.
+    """
+    text = normalised(F.col(text_col))
+    texts = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.monotonically_increasing_id().alias("row"))
+    return _grouped(texts, fan_in).select(
         F.col("id").alias(id_col),
-        F.when(alone, F.col("id")).otherwise(F.col("first.id")).alias("keep_id"),
+        F.when(F.col("members").isNull(), F.col("id")).otherwise(F.col("first.id")).alias("keep_id"),
         F.coalesce("members", F.lit(1)).cast("long").alias("group_size"),
-        (alone | (F.col("first.row") == F.col("row"))).alias("kept"),
+        "kept",
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns.
+    """The rows of ``docs`` that ``exact_duplicates`` keeps, with all their columns.
 
-    Ids must be unique; of rows repeating an id, either all or none stay.
+    Rows are told apart by a number in a written copy of ``docs``, not by id:
+    ids may repeat or be NULL, and one row of each text stays.
     """
-    gone = exact_duplicates(docs, id_col, text_col).where("not kept").select(id_col)
-    return docs.join(gone, id_col, "left_anti")
+    rows = materialize(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")))
+    doc = F.col("doc")
+    texts = rows.select(doc[id_col].alias("id"), normalised(doc[text_col]).alias("text"), "row")
+    gone = _grouped(texts, fan_in=8).where("not kept").select("row")
+    return rows.join(gone, "row", "left_anti").select("doc.*")

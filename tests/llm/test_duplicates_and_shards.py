@@ -61,6 +61,14 @@ def test_repeated_rows_and_null_ids_keep_one_row(spark):
     ]
 
 
+def test_dropping_copies_keeps_one_row_of_each_text_whatever_the_ids(spark):
+    data = [(5, "a", 1), (5, "a", 1), (6, "a", 2), (5, "b", 3), (None, "c", 4), (None, "c", 4), (None, "a", 5), (None, "d", 6)]
+    docs = spark.createDataFrame(data, "doc_id long, text string, row long").repartition(3)
+    kept = drop_exact_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=lambda r: r[1]) == [(5, "a", 1), (5, "b", 3), (None, "c", 4), (None, "d", 6)]
+
+
 def test_near_duplicates_match_all_pairs(spark):
     data = rows(2)
     values = np.array([fingerprint(text) for _, text, *_ in data], np.uint64)
