@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +14,13 @@ from dockflow.llm.byte_bpe import byte_bpe, tokenizer_file
 from dockflow.llm.exact_dedup import exact_duplicates
 from dockflow.llm.html_text import extract_text
 from dockflow.llm.labelled import in_fold, labelled_sample
+from dockflow.llm.merkle_manifest import fold, row_digest, siblings, with_proofs
 from dockflow.llm.packing import pack_documents
+from dockflow.llm.phrase_index import contamination
 from dockflow.llm.quality_rules import judge_quality
 from dockflow.llm.sharding import size_shards
 from dockflow.llm.simhash_dedup import simhash_components
+from dockflow.llm.vector_codes import vector_codes, with_group_total
 from dockflow.sources.tables import read_table
 
 QUALITY_SAMPLE = 2000
@@ -122,3 +128,51 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     return extract_text(read_table(spark, data_dir, "pages"))
+
+
+def merkle_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's digest, its proof in a manifest by language, and whether a copy still verifies.
+
+    In a third of the copies, chosen by id, capital letters A-Z of the text were
+    changed to small ones; those with a capital letter fail.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    rest = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    changed = F.translate("text", ascii_uppercase, ascii_lowercase)
+    tampered = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0, F.lit(False))
+    leaf = row_digest(*rest, F.col("text"))
+    leaves = docs.select(
+        "doc_id", "lang", leaf.alias("leaf"), F.when(tampered, row_digest(*rest, changed)).otherwise(leaf).alias("copy")
+    )
+    proof = F.col("proof")
+    found = with_proofs(leaves, "lang", "doc_id", "leaf").select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(siblings(proof), 256).alias("proof_sha256"),
+        fold(F.col("copy"), proof).alias("folded_root"),
+    )
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def vector_compression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's four-byte code, its error, the error of all vectors of its label, and a digest of the codebooks."""
+    codes, books = vector_codes(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label"))
+    numbers = ",".join(str(x) for book in books for entry in book for x in entry)
+    return with_group_total(codes, "label", "error", "label_error").select(
+        "vec_id", "code", "error", "label_error", F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256")
+    )
+
+
+def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's words that lie in passages of ten words which benchmark items have too."""
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return contamination(docs, items).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items_found").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items_found", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
