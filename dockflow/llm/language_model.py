@@ -154,7 +154,9 @@ def language_model_scores(
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // block_bytes + 1)
     texts = docs.select(
-        F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), held_out.alias("held_out")
+        F.col(id_col).cast("string").alias("id"),
+        F.coalesce(F.col(text_col), F.lit("")).alias("text"),
+        held_out.alias("held_out"),
     )
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(n)).cast("int")).repartition(n, "block")
 
@@ -180,7 +182,7 @@ def language_model_scores(
     answers = sent.groupBy("range").applyInPandas(
         _totals, "block int, more binary, totals binary, range int, n_words long, n_distinct long"
     )
-    id_type = docs.schema[id_col].dataType.simpleString()
     columns = "held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     both = dealt.groupBy("block").cogroup(answers.groupBy("block"))
-    return both.applyInPandas(scored, f"id {id_type}, {columns}").withColumnRenamed("id", id_col)
+    found = both.applyInPandas(scored, f"id string, {columns}")
+    return found.select(F.col("id").cast(docs.schema[id_col].dataType).alias(id_col), *found.columns[1:])

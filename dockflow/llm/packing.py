@@ -9,8 +9,11 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import LongType, StructField, StructType
 
 from dockflow.llm.byte_bpe import SPLIT
 from dockflow.session import materialize, ship_to_executors
@@ -67,15 +70,20 @@ def pack(pieces: DataFrame, limits: Limits = Limits(), pool_pieces: int = POOL_P
     pools = pieces.count() // pool_pieces + 1
     capacity = np.array([limits.tokens, limits.segments, limits.loss_tokens], float)
 
-    def fill(pool: pd.DataFrame) -> pd.DataFrame:
-        bins, order = pack_vectors(pool[["length", "segments", "loss_tokens"]].to_numpy(float), capacity)
-        pool = pool.assign(sequence_id=pool["pool"] * (1 << 32) + bins, order=order).sort_values("order")
-        pool["offset"] = pool.groupby("sequence_id")["length"].cumsum() - pool["length"]
-        return pool.drop(columns=["order", "pool"])
-
-    schema = pieces.drop("pool").schema.add("sequence_id", "long").add("offset", "long")
+    def fill(pool: pa.Table) -> pa.Table:
+        demands = np.column_stack([pool[name].to_numpy() for name in ("length", "segments", "loss_tokens")])
+        bins, order = pack_vectors(demands.astype(float), capacity)
+        in_order = np.argsort(order)
+        bins, length = bins[in_order], demands[in_order, 0]
+        before = np.cumsum(length) - length
+        offset = before - before[np.searchsorted(bins, bins)]
+        sequence_id = pool["pool"][0].as_py() * (1 << 32) + bins
+        packed = pool.drop_columns(["pool"]).take(pa.array(in_order))
+        return packed.append_column("sequence_id", pa.array(sequence_id)).append_column("offset", pa.array(offset))
+
+    schema = StructType([*pieces.schema.fields, StructField("sequence_id", LongType()), StructField("offset", LongType())])
     dealt = pieces.withColumn("pool", F.floor(F.rand(5) * pools).cast("long"))
-    return dealt.groupBy("pool").applyInPandas(fill, schema)
+    return dealt.groupBy("pool").applyInArrow(fill, schema)
 
 
 @cache
@@ -106,23 +114,21 @@ def token_pieces(
     with open(ranks_path, "rb") as file:
         ranks_file = spark.sparkContext.broadcast(file.read())
 
-    def cut(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @pandas_udf("array<struct<start:bigint,length:bigint,ids_crc32:bigint,doc_tokens:bigint>>")
+    def cut(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoding = _encoding(ranks_file.value)
+
+        def pieces(text: str) -> list[tuple[int, ...]]:
+            ids = np.append(encoding.encode_to_numpy(text, disallowed_special=()), end_id).astype("<u4")
+            cuts = ((start, ids[start : start + max_tokens]) for start in range(0, len(ids), max_tokens))
+            return [(start, len(piece), zlib.crc32(piece), len(ids)) for start, piece in cuts]
+
         for part in parts:
-            rows = []
-            for name, text in zip(part["id"], part["text"], strict=True):
-                ids = np.append(encoding.encode_to_numpy(text, disallowed_special=()), end_id).astype("<u4")
-                for start in range(0, len(ids), max_tokens):
-                    piece = ids[start : start + max_tokens]
-                    rows.append((name, start, len(piece), zlib.crc32(piece), len(ids), 1, len(piece) - 1))
-            yield pd.DataFrame(
-                rows, columns=["id", "start", "length", "ids_crc32", "doc_tokens", "segments", "loss_tokens"]
-            ).astype({"id": part["id"].dtype})
-
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    counts = "start long, length long, ids_crc32 long, doc_tokens long, segments long, loss_tokens long"
-    id_type = texts.schema["id"].dataType.simpleString()
-    return texts.mapInPandas(cut, f"id {id_type}, {counts}").withColumnRenamed("id", id_col)
+            yield part.map(pieces)
+
+    return docs.select(id_col, F.inline(cut(F.coalesce(F.col(text_col), F.lit(""))))).withColumns(
+        {"segments": F.lit(1).cast("long"), "loss_tokens": F.col("length") - 1}
+    )
 
 
 def pack_documents(docs: DataFrame, ranks_path: str, limits: Limits = Limits(), end_id: int = 0) -> DataFrame:

@@ -10,8 +10,6 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockflow.session import materialize
-
 WORD_GAP = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 8
@@ -132,17 +130,26 @@ def text_rules(text_col: str = "text") -> list[Rule]:
 def order_rules(sample: DataFrame, rules: list[Rule]) -> list[Rule]:
     """``rules`` by the share of ``sample`` each rejects per second it takes, best first.
 
-    Both are measured: every rule runs alone over the sample, which should be
-    small and written out. The order changes the time a cascade takes, never
-    its verdict.
+    Both are measured: every rule runs alone over the sample, with whatever
+    columns it needs computed then, and the time of a rule that rejects nothing
+    is taken off. The order changes the time a cascade takes, never its verdict.
     """
+
+    def measured(rejects: Column) -> tuple[float, int]:
+        rejected = sample.agg(F.count_if(rejects))
+        rejected.first()  # compiles
+        times = []
+        for _ in range(3):
+            began = time.perf_counter()
+            n = rejected.first()[0]
+            times.append(time.perf_counter() - began)
+        return min(times), n
+
+    empty, _ = measured(F.lit(False))
     worth = []
     for rule in rules:
-        rejected = sample.agg(F.count_if(rule.rejects))
-        rejected.first()  # compiles
-        began = time.perf_counter()
-        n = rejected.first()[0]
-        worth.append((n / (time.perf_counter() - began), rule))
+        seconds, n = measured(rule.rejects)
+        worth.append((n / max(seconds - empty, 1e-4), rule))
     return [rule for _, rule in sorted(worth, key=lambda x: -x[0])]
 
 
@@ -154,15 +161,16 @@ def cascade(rules: list[Rule]) -> Column:
     return verdict
 
 
-def apply_rules(docs: DataFrame, rules: list[Rule], sample_rows: int = 1000) -> DataFrame:
-    """``docs`` with ``kept``: whether the row passes every rule.
+def judge_quality(docs: DataFrame, text_col: str = "text", sample_rows: int = 1000) -> DataFrame:
+    """``docs`` with the text statistics and ``kept``: whether the row passes every one of ``text_rules``.
 
-    ``sample_rows`` rows at most, the first that Spark finds, serve to order the
-    rules and nothing else. An empty table gives an empty result.
+    The texts of ``sample_rows`` rows at most, the first that Spark finds, serve
+    to order the rules and nothing else. Defined results for odd input: a NULL
+    text counts as empty and is not kept; repeated rows each get a row; columns
+    named like the statistics or kept are replaced and others passed on; an
+    empty table gives an empty result.
     """
-    return docs.withColumn("kept", cascade(order_rules(materialize(docs.limit(sample_rows)), rules)))
-
-
-def judge_quality(docs: DataFrame, text_col: str = "text", sample_rows: int = 1000) -> DataFrame:
-    """``docs`` with the text statistics and ``kept`` by ``text_rules``."""
-    return apply_rules(with_text_statistics(docs, text_col), text_rules(text_col), sample_rows).drop("words")
+    texts = docs.select(text_col)
+    sample = docs.sparkSession.createDataFrame(texts.take(sample_rows), texts.schema)
+    rules = order_rules(with_text_statistics(sample, text_col), text_rules(text_col))
+    return with_text_statistics(docs, text_col).withColumn("kept", cascade(rules)).drop("words")

@@ -1,11 +1,15 @@
-"""Queries that apply the operators to the landed tables; each takes a session and a data folder."""
+"""Queries that apply the operators to the landed tables; each takes a session and a data folder.
+
+Rows that repeat each get their own result, and rows without an id have a NULL
+one; a NULL text counts as empty, and an empty table gives an empty result.
+"""
 
 from __future__ import annotations
 
 import hashlib
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.llm import language_model, quality_classifier
@@ -96,33 +100,33 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_model.language_model_scores(read_table(spark, data_dir, "documents"), in_fold("doc_id", 1))
 
 
-def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` with a column score: the probability of good quality, learnt from QUALITY_SAMPLE labelled rows a class."""
+def quality_score(docs: DataFrame, labels: DataFrame) -> Column:
+    """The probability that a row of ``docs`` is of good quality, learnt from QUALITY_SAMPLE labelled rows a class."""
     model = quality_classifier.fit(labelled_sample(docs, labels, "quality", QUALITY_SAMPLE))
-    return docs.withColumn("score", quality_classifier.quality_scores(docs.sparkSession, model, F.col("text")))
+    return quality_classifier.quality_scores(docs.sparkSession, model, F.col("text"))
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` with a column score: the probability of toxicity, learnt from TOXICITY_SAMPLE labelled rows a class."""
+def toxicity_score(docs: DataFrame, labels: DataFrame) -> Column:
+    """The probability that a row of ``docs`` is toxic, learnt from TOXICITY_SAMPLE labelled rows a class."""
     model = toxicity_model.fit(labelled_sample(docs, labels, "toxic", TOXICITY_SAMPLE))
-    return docs.withColumn("score", toxicity_model.toxicity_scores(docs.sparkSession, model, F.col("text")))
+    return toxicity_model.toxicity_scores(docs.sparkSession, model, F.col("text"))
 
 
-def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
-    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
-    return scored.select("doc_id", in_fold("doc_id", 0).alias("held_out"), "score", predicted)
+def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
+    scored = docs.select("doc_id", in_fold("doc_id", 0).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def quality_classifier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of good quality; 1 is predicted from 0.3 on."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
-    return _predictions(score_quality(docs.select("doc_id", "text"), labels), 0.3)
+    return _predictions(docs, quality_score(docs, labels), 0.3)
 
 
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of toxicity, that of its worst window; 1 is predicted from 0.5 on."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
-    return _predictions(score_toxicity(docs.select("doc_id", "text"), labels), 0.5)
+    return _predictions(docs, toxicity_score(docs, labels), 0.5)
 
 
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:

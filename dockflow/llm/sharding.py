@@ -43,12 +43,10 @@ def _cut(sample: list[tuple[int, int]], parts: int) -> list[tuple[int, int]]:
 
 def _sample(rows: DataFrame, share: Column) -> list[tuple[int, int]]:
     """Keys of rows drawn with probability ``share`` of their size, sorted."""
-    return sorted((r.key, r.tie) for r in rows.where(F.rand(17) < F.col("size") * share).select("key", "tie").collect())
+    return sorted((r.key, r.tie) for r in rows.where(F.rand(17) < F.col("weight") * share).select("key", "tie").collect())
 
 
-def size_shards(
-    rows: DataFrame, n_shards: int, ranges_per_shard: int = 16, whole_group_share: float = 0.02
-) -> DataFrame:
+def size_shards(rows: DataFrame, n_shards: int, ranges_per_shard: int = 16) -> DataFrame:
     """``rows`` (columns key and size, both long and not NULL, and others) with shard and slot.
 
     1. A size-weighted sample of keys, bounded by the number of ranges, gives
@@ -59,27 +57,29 @@ def size_shards(
     3. The exact sizes of the ranges place each on the line from 0 to the total
        size; that line, cut into ``n_shards`` equal stretches, gives the shards.
 
-    Rows of one key lie side by side. They share a shard unless together they
-    exceed ``whole_group_share`` of one, so shard sizes differ by about that
-    share and one row. ``slot`` numbers a shard's rows from 0 without gaps. Only
-    the splitters and one size per range reach the driver. Rows in equal order
-    are told apart by a number of their own, so repeated rows are kept; an empty
-    table gives an empty result. Columns named tie, range, start, group_start,
-    group_size, point, line, shard or slot are not passed on.
+    Rows of one key lie side by side, and a shard may end between any two rows,
+    so shard sizes differ by about one row. ``slot`` numbers a shard's rows from
+    0 without gaps. Only the splitters and one size per range reach the driver.
+    Rows in equal order are told apart by a number of their own, so repeated
+    rows are kept; if all sizes are 0, every row counts as 1; an empty table
+    gives an empty result. Columns named tie, weight, range, start, line, shard
+    or slot are not passed on.
     """
-    rows = rows.drop("range", "start", "group_start", "group_size", "point", "line", "shard", "slot")
+    rows = rows.drop("weight", "range", "start", "line", "shard", "slot")
     rows = materialize(rows.withColumn("tie", F.monotonically_increasing_id()))
     spark = rows.sparkSession
     n_ranges = max(n_shards * ranges_per_shard, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    total = rows.agg(F.sum("size")).first()[0] or 0
-    if not total:
-        return rows.drop("tie").withColumns({"shard": F.lit(0), "slot": F.monotonically_increasing_id()}).where("false")
+    total, n_rows = rows.agg(F.sum("size"), F.count("*")).first()
+    if not n_rows:
+        return rows.drop("tie").withColumns({"shard": F.lit(0), "slot": F.lit(0).cast("long")})
+    rows = rows.withColumn("weight", F.col("size") if total else F.lit(1).cast("long"))
+    total = total or n_rows
 
     lowest = -(1 << 63)
     splitters = _cut(_sample(rows, F.lit(SAMPLES_PER_RANGE * n_ranges / total)), n_ranges)
     splitters = sorted({(key, lowest) for key, _ in splitters})
     place = F.struct("key", "tie")
-    size_of = dict(rows.groupBy(_range_of(place, splitters).alias("r")).agg(F.sum("size")).collect())
+    size_of = dict(rows.groupBy(_range_of(place, splitters).alias("r")).agg(F.sum("weight")).collect())
     overfull = {r: size for r, size in size_of.items() if size > 2 * total / n_ranges}
     if overfull:
         inside = rows.where(_range_of(place, splitters).isin(*overfull))
@@ -91,21 +91,19 @@ def size_shards(
         splitters = sorted(set(splitters))
 
     ranged = rows.withColumn("range", _range_of(place, splitters))
-    exact = {r: (size, n) for r, size, n in ranged.groupBy("range").agg(F.sum("size"), F.count("*")).collect()}
+    exact = {r: (size, n) for r, size, n in ranged.groupBy("range").agg(F.sum("weight"), F.count("*")).collect()}
     sizes, counts = zip(*(exact.get(r, (0, 0)) for r in range(len(splitters) + 1)), strict=True)
     size_before, rows_before = ([0, *accumulate(x)][:-1] for x in (sizes, counts))
 
     in_order = Window.partitionBy("range").orderBy("key", "tie")
-    group = Window.partitionBy("range", "key")
-    start = F.sum("size").over(in_order) - F.col("size") + F.get(_literal(size_before), F.col("range"))
+    start = F.sum("weight").over(in_order) - F.col("weight") + F.get(_literal(size_before), F.col("range"))
     ordered = ranged.withColumns(
         {"start": start, "line": F.row_number().over(in_order) - 1 + F.get(_literal(rows_before), F.col("range"))}
-    ).withColumns({"group_start": F.min("start").over(group), "group_size": F.sum("size").over(group)})
-    whole = F.col("group_size") <= whole_group_share * total / n_shards
+    )
     placed = materialize(
-        ordered.withColumn("point", F.when(whole, F.col("group_start")).otherwise(F.col("start")))
-        .withColumn("shard", F.expr(f"int(point * {n_shards} div {total}L)"))
-        .drop("range", "start", "group_start", "group_size", "point", "tie")
+        ordered.withColumn("shard", F.expr(f"int(least(start * {n_shards} div {total}L, {n_shards - 1}L))")).drop(
+            "weight", "range", "start", "tie"
+        )
     )
     first_line = dict(placed.groupBy("shard").agg(F.min("line")).collect())
     before = _literal([first_line.get(s, 0) for s in range(n_shards)])

@@ -218,6 +218,14 @@ def simhash_components(
 def drop_near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, radius: int = 2
 ) -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of their component, with all their columns; ids must be unique."""
-    found = simhash_components(docs, id_col, text_col, shingle_words, radius)
-    return docs.join(found.where(F.col(id_col) != F.col("component_id")).select(id_col), id_col, "left_anti")
+    """The row of each component with the smallest id, with all its columns.
+
+    Rows are told apart by a number in a written copy of ``docs``, not by id:
+    ids may repeat or be NULL (then larger than any other), and exactly one row
+    of each component stays.
+    """
+    rows = materialize(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")))
+    name = F.struct(F.col("doc")[id_col].isNull().alias("unnamed"), F.col("doc")[id_col].alias("id"), "row").alias("name")
+    found = simhash_components(rows.select(name, F.col("doc")[text_col].alias("text")), "name", "text", shingle_words, radius)
+    gone = found.where("name.row <> component_id.row").select("name.row")
+    return rows.join(gone, "row", "left_anti").select("doc.*")

@@ -10,6 +10,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from dockflow.llm.components import connected_components
 from dockflow.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
@@ -69,6 +70,14 @@ def test_dropping_copies_keeps_one_row_of_each_text_whatever_the_ids(spark):
     assert sorted(map(tuple, kept.collect()), key=lambda r: r[1]) == [(5, "a", 1), (5, "b", 3), (None, "c", 4), (None, "d", 6)]
 
 
+def test_fingerprints_match_a_count_bit_by_bit():
+    for _, text, *_ in rows(3):
+        words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
+        shingles = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+        hashes = [xxh64_intdigest(shingle, 42) for shingle in shingles]
+        assert fingerprint(text) == sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+
 def test_near_duplicates_match_all_pairs(spark):
     data = rows(2)
     values = np.array([fingerprint(text) for _, text, *_ in data], np.uint64)
@@ -122,13 +131,21 @@ def test_shards_are_even_ordered_and_gapless(spark, hot):
     for x in found:
         shards[x.shard].append(x)
     sizes = [sum(x.size for x in shards[s]) for s in range(7)]
-    assert max(sizes) - min(sizes) <= 0.05 * sum(sizes) / 7 + 1800
+    assert max(sizes) - min(sizes) <= 1800
     for s in range(7):
         assert sorted(x.slot for x in shards[s]) == list(range(len(shards[s])))
         if s:
             assert max(x.key for x in shards[s - 1]) <= min(x.key for x in shards[s])
 
 
+def test_rows_of_size_zero_have_their_place(spark):
+    for sizes in ([0] * 20, [0] * 10 + [5] + [0] * 10):
+        data = [(i, i, size) for i, size in enumerate(sizes)]
+        found = size_shards(spark.createDataFrame(data, "doc_id long, key long, size long"), 4).collect()
+        assert sorted(x.doc_id for x in found) == list(range(len(sizes)))
+        assert {x.shard for x in found} <= {0, 1, 2, 3} and (any(sizes) or {x.shard for x in found} == {0, 1, 2, 3})
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert exact_duplicates(docs).count() == simhash_components(docs).count() == 0
