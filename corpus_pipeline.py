@@ -3,6 +3,12 @@
 Each stage takes (spark, docs, data_dir) and returns a DataFrame. ``run`` writes
 every stage's result as Parquet under the shared checkpoint folder and reads it
 again, so a lost executor repeats no earlier stage.
+
+Odd input has the same result in every stage: a NULL text counts as empty; rows
+are told apart by their place, so ids may repeat or be NULL; of rows with equal
+or nearly equal texts one stays, that with the smallest id; all columns are
+passed on until the last stage, which gives the id and the pieces; an empty
+table gives an empty result.
 """
 
 from __future__ import annotations
@@ -12,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dockflow.llm.byte_bpe import tokenizer_file
 from dockflow.llm.exact_dedup import drop_exact_duplicates
 from dockflow.llm.packing import pack_documents
-from dockflow.llm.queries import score_quality, score_toxicity
+from dockflow.llm.queries import quality_score, toxicity_score
 from dockflow.llm.simhash_dedup import drop_near_duplicates
 from dockflow.session import work_dir
 from dockflow.sources.tables import read_table
@@ -20,12 +26,12 @@ from dockflow.sources.tables import read_table
 
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose worst window is less likely toxic than not."""
-    return score_toxicity(docs, read_table(spark, data_dir, "labels")).where("score < 0.5").drop("score")
+    return docs.where(toxicity_score(docs, read_table(spark, data_dir, "labels")) < 0.5)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose probability of good quality is 0.3 or more."""
-    return score_quality(docs, read_table(spark, data_dir, "labels")).where("score >= 0.3").drop("score")
+    return docs.where(quality_score(docs, read_table(spark, data_dir, "labels")) >= 0.3)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
