@@ -75,4 +75,6 @@ PLANS = {
     "hourly_city_usage": city.hourly_city_usage,
     "station_area_availability": city.station_area_availability,
     "payload_field_profile": city.payload_field_profile,
+    "readings_with_station_and_weather": city.readings_with_station_and_weather,
+    "rebalancing_plan": city.rebalancing_plan,
 }

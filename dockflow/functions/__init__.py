@@ -1,6 +1,6 @@
 """Column-level functions: JSON decoding and encoding, time labels."""
 
-from dockflow.functions.json import decode_columns, encode_json, is_json_object, parse_json_text
+from dockflow.functions.json import encode_json, is_json_object, parse_json_text
 from dockflow.functions.time import (
     day_from_epoch,
     day_label,
@@ -14,7 +14,6 @@ from dockflow.functions.time import (
 )
 
 __all__ = [
-    "decode_columns",
     "encode_json",
     "is_json_object",
     "parse_json_text",

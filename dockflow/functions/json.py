@@ -9,7 +9,7 @@ fields. All of it stays inside the JVM and whole-stage code generation.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,15 +18,40 @@ from pyspark.sql import types as T
 from dockflow.schemas import JSON_READ_OPTIONS, JSON_WRITE_OPTIONS
 
 
-def parse_json_text(text: Column, schema: T.StructType) -> Column:
-    """Struct of ``schema`` fields from JSON text; NULL when the whole text is not one JSON object.
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, with ``value`` computed once per row however often ``body`` names it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
 
-    The text is parsed as the only member of an outer object, so anything after
-    its end breaks the outer object and rejects the text, and a field of the
-    wrong type leaves the others intact.
+
+# Key of an object that is put behind the text: found there, the text before it is complete.
+_END = "_end_of_message"
+
+#: Epoch seconds of the years 1 to 9999.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
+
+
+def _with_end(text: Column, schema: T.StructType | T.MapType) -> Column:
+    """``text`` parsed as the first of two objects in an array, the second of which marks the end."""
+    if isinstance(schema, T.StructType):
+        schema = T.StructType([*schema.fields, T.StructField(_END, T.IntegerType())])
+    both = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":1}}]'))
+    return F.from_json(both, T.ArrayType(schema), JSON_READ_OPTIONS)
+
+
+def _before_end(both: Column) -> Column:
+    """The first object of a result of :func:`_with_end`; NULL if the end doesn't come right behind it."""
+    whole = (F.size(both) == 2) & F.get(both, F.lit(1))[_END].isNotNull()
+    return F.when(whole, F.get(both, F.lit(0)))
+
+
+def parse_json_text(text: Column, schema: T.StructType | T.MapType) -> Column:
+    """``schema`` read from JSON text; NULL when the whole text is not one JSON object.
+
+    Text that is incomplete, or that has anything but white space behind its
+    end, breaks or lengthens the array it is parsed in and is rejected; a field
+    of the wrong type leaves the others intact.
     """
-    outer = T.StructType([T.StructField("m", schema)])
-    return F.from_json(F.concat(F.lit('{"m":'), text, F.lit("}")), outer, JSON_READ_OPTIONS)["m"]
+    return _let(_with_end(text, schema), _before_end)
 
 
 def is_json_object(parsed: Column) -> Column:
@@ -34,18 +59,27 @@ def is_json_object(parsed: Column) -> Column:
     return parsed.isNotNull()
 
 
-def decode_columns(text: Column, schema: T.StructType, prefix: str = "") -> tuple[list[Column], Column]:
-    """Typed field columns and the is-object flag for JSON ``text``.
+def event_time(read: Column, text: Column, path: str, name: str) -> Column:
+    """``read``, the time that a JSON parse gave for field ``name`` of the object at ``path`` of ``text``, numbers exact.
 
-    Each field is gated on the flag. The parse already yields NULL fields for
-    text that is not an object, but the gate also keeps the optimizer from
-    folding a struct of all the fields back into the parse result, which is
-    NULL (not a struct of NULLs) for empty text.
+    Spark's parse takes whole epoch seconds only and lets large ones overflow. So
+    a value that isn't a text is looked at again: a number within the years 1 to
+    9999 is that many epoch seconds, to the microsecond, and any other is NULL.
     """
-    parsed = parse_json_text(text, schema)
-    flag = is_json_object(parsed)
-    fields = [F.when(flag, parsed[f.name]).alias(prefix + f.name) for f in schema.fields]
-    return fields, flag
+    value = F.try_variant_get(F.try_parse_json(text), f"{path}.{name}", "variant")
+    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
+    seconds = F.try_variant_get(value, "$", "decimal(38,6)")
+    in_range = F.when(seconds.between(FIRST_SECOND, LAST_SECOND), (seconds * 1_000_000).cast("bigint"))
+    is_text = F.contains(text, F.lit(f'{name}":"')) | F.contains(text, F.lit(f'{name}": "'))
+    return F.when(is_text, read).when(is_number, F.timestamp_micros(in_range)).otherwise(read)
+
+
+def field_columns(parsed: Column, text: Column, schema: T.StructType, path: str = "$") -> list[Column]:
+    """The fields of ``schema`` in ``parsed``, which was read from the object at ``path`` of ``text``."""
+    return [
+        (event_time(parsed[f.name], text, path, f.name) if isinstance(f.dataType, T.TimestampType) else parsed[f.name]).alias(f.name)
+        for f in schema.fields
+    ]
 
 
 def encode_json(fields: list[str]) -> Column:
@@ -66,9 +100,10 @@ def decode_frame(
     above the generator: Catalyst cannot push them below it, which would copy
     the parse into the filter and run it twice per row.
     """
-    step = df.select(*[F.col(c) for c in keep], parse_json_text(text, schema).alias("_parsed"))
-    parsed = F.col("_parsed")
+    step = df.select(*[F.col(c) for c in keep], _with_end(text, schema).alias("_both"), text.alias("_text"))
+    parsed = _before_end(F.col("_both"))
     flag = is_json_object(parsed)
-    fields = [F.when(flag, parsed[f.name]).alias(f.name) for f in schema.fields]
+    found = field_columns(parsed, F.col("_text"), schema)
+    fields = [F.when(flag, field).alias(f.name) for field, f in zip(found, schema.fields, strict=True)]
     extra = [flag.alias("is_object")] if with_flag else []
     return step.select(*[F.col(c) for c in keep], F.inline(F.array(F.struct(*fields, *extra))))

@@ -56,6 +56,12 @@ def minute_start(ts: Column) -> Column:
     return F.date_trunc("minute", ts)
 
 
+def forecast_time(day: Column, hour: Column) -> Column:
+    """Instant of a weather reading from its day ('yyyy-M-d') and hour ('H:mm') texts in Paris; other texts give NULL."""
+    well_formed = day.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$") & hour.rlike(r"^[0-9]{1,2}:[0-9]{2}$")
+    return F.when(well_formed, local_wall_time_to_instant(F.concat_ws(" ", day, hour), "yyyy-M-d H:mm"))
+
+
 def local_wall_time_to_instant(wall_text: Column, pattern: str, tz: str = PARIS) -> Column:
     """Instant of a wall-clock time written in ``tz``, NULL when the text does not parse.
 

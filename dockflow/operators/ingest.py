@@ -19,13 +19,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dockflow.functions.json import decode_frame, encode_json, is_json_object, parse_json_text
+from dockflow.functions.json import decode_frame, encode_json, field_columns, is_json_object, parse_json_text
 from dockflow.schemas import JSON_READ_OPTIONS, STATION_SCHEMA, STATION_WIDE_SCHEMA, WEATHER_SCHEMA
 
 
 def message_text(value: Column) -> Column:
-    """Message bytes as UTF-8 text."""
-    return value.cast("string")
+    """Message bytes as UTF-8 text; NULL if they are not valid UTF-8."""
+    return F.try_validate_utf8(value.cast("string"))
 
 
 def decode_messages(
@@ -117,8 +117,9 @@ def flatten_records(
         *[F.col(c) for c in keep],
         F.col("pos").cast("int").alias("pos"),
         F.from_json(F.col("record"), record_schema, JSON_READ_OPTIONS)["fields"].alias("_fields"),
+        "record",
     )
-    fields = F.struct(*[F.col("_fields")[f.name].alias(f.name) for f in schema.fields])
+    fields = F.struct(*field_columns(F.col("_fields"), F.col("record"), schema, "$.fields"))
     return parsed.select(*[F.col(c) for c in keep], "pos", F.inline(F.array(fields)))
 
 
@@ -158,8 +159,9 @@ def flatten_numbered(
         *[F.col(c) for c in keep],
         F.col("e.pos").alias("pos"),
         F.from_json(F.col("e.entry"), schema, JSON_READ_OPTIONS).alias("_entry"),
+        F.col("e.entry").alias("_text"),
     )
-    fields = F.struct(*[F.col("_entry")[f.name].alias(f.name) for f in schema.fields])
+    fields = F.struct(*field_columns(F.col("_entry"), F.col("_text"), schema))
     return parsed.select(*[F.col(c) for c in keep], "pos", F.inline(F.array(fields)))
 
 

@@ -89,3 +89,38 @@ def with_running_max_before(
     return joined.withColumn(out, F.greatest(F.col("_inner_max"), F.col("_carry"))).drop(
         "_inner_max", "_carry", "_bucket", "_value"
     )
+
+
+def as_of_join(
+    rows: DataFrame, records: DataFrame, key: str, time: str, tie: Sequence[str], bucket: Column, out: str = "record"
+) -> DataFrame:
+    """Add ``out``: the newest record of the same key at or before the row's time, or else the first one after it.
+
+    ``records`` has the columns ``key`` and ``time`` too, neither NULL in it; of
+    records at one time the greatest by the columns ``tie`` counts. ``out`` is a
+    struct of their other columns, NULL if the key has no record. Rows with a NULL
+    key or time are kept, without a record.
+
+    Rows and records of a (key, bucket) are put in order together; ``bucket``
+    is a column of the time, such as its day, that never decreases with it.
+    A summary of one row per bucket carries records over to later buckets, so a
+    key with a large share of the rows is spread over as many tasks as it has
+    buckets.
+    """
+    values = F.struct(*[c for c in records.columns if c not in (key, time, *tie)])
+    found = F.struct(F.col(time).alias("_time"), *tie, values.alias("_values"))
+    newest = records.groupBy(key, time).agg(F.max(found).alias("_record"))
+    both = rows.select(key, time, F.struct("*").alias("_row"), F.lit(None).cast(newest.schema["_record"].dataType).alias("_record"))
+    both = both.unionByName(newest, allowMissingColumns=True).withColumn("_bucket", bucket)
+    both = materialize(both)
+
+    in_order = Window.partitionBy(key, "_bucket").orderBy(time, F.col("_row").isNotNull())
+    here = F.max("_record").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    whole_key = Window.partitionBy(key)
+    earlier = whole_key.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    summary = both.groupBy(key, "_bucket").agg(F.min("_record").alias("_first"), F.max("_record").alias("_last"))
+    carried = summary.select(
+        key, "_bucket", F.coalesce(F.max("_last").over(earlier), F.min("_first").over(whole_key)).alias("_carried")
+    )
+    joined = both.withColumn("_here", here).where("_row is not null").join(carried, [key, "_bucket"], "left")
+    return joined.select("_row.*", F.coalesce("_here", "_carried")["_values"].alias(out))

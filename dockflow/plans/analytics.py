@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dockflow.functions.time import hour_start, in_zone, local_wall_time_to_instant, minute_start
+from dockflow.functions.time import forecast_time, hour_start, in_zone, minute_start
 from dockflow.operators.ingest import decode_messages
 from dockflow.operators.readings import READING_FIELDS, dedup_polls, invalid_reason, latest_per_station
 from dockflow.operators.sequences import with_next, with_previous, with_running_max_before
@@ -306,10 +306,7 @@ def _timed_weather(spark: SparkSession, data_dir: str, fields: Sequence[T.Struct
     """Each weather message's ``fields`` and event_time: its day and hour texts read as Paris wall time."""
     schema = T.StructType([*_WEATHER_TEXT.fields, *fields])
     rows = decode_messages(feed(spark, data_dir, "weather_feed"), schema)
-    day, hour = F.col("date"), F.col("hour_data")
-    ok = day.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$") & hour.rlike(r"^[0-9]{1,2}:[0-9]{2}$")
-    event_time = F.when(ok, local_wall_time_to_instant(F.concat_ws(" ", day, hour), "yyyy-M-d H:mm"))
-    return rows.withColumn("event_time", event_time)
+    return rows.withColumn("event_time", forecast_time(F.col("date"), F.col("hour_data")))
 
 
 def weather_event_time(spark: SparkSession, data_dir: str) -> DataFrame:

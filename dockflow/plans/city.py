@@ -9,10 +9,12 @@ from pyspark.sql import types as T
 from dockflow.functions.json import parse_json_text
 from dockflow.functions.time import hour_start
 from dockflow.operators.ingest import flatten_records, message_text
-from dockflow.operators.sequences import with_previous
+from dockflow.operators.rebalancing import nearby_pairs, serve_nearest_first
+from dockflow.operators.sequences import as_of_join, with_previous
 from dockflow.operators.windows import in_commune
-from dockflow.plans.analytics import dedup_station_polls, weather_hourly_series
+from dockflow.plans.analytics import dedup_station_polls, station_current_state, weather_hourly_series
 from dockflow.plans.inputs import feed, responses
+from dockflow.session import work_dir
 
 _POSITION = T.StructType(
     [T.StructField("stationcode", T.StringType()), T.StructField("coordonnees_geo", T.ArrayType(T.DoubleType()))]
@@ -87,6 +89,103 @@ def station_area_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+_DESCRIPTION = T.StructType(
+    [
+        T.StructField("stationcode", T.StringType()),
+        T.StructField("duedate", T.TimestampType()),
+        T.StructField("name", T.VariantType()),
+        T.StructField("coordonnees_geo", T.VariantType()),
+    ]
+)
+
+
+def station_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name and position of a station in every landed record that has a station, a time and a name.
+
+    The position is NULL unless it is an array of exactly two numbers.
+    """
+    keep = ("response_id", "fetched_at")
+    records = flatten_records(responses(spark, data_dir, "station_responses"), _DESCRIPTION, keep)
+    place = F.col("coordonnees_geo")
+    latitude, longitude = (F.try_variant_get(place, f"$[{i}]", "double") for i in (0, 1))
+    is_pair = (
+        F.schema_of_variant(place).rlike("^ARRAY<(BIGINT|DECIMAL|DOUBLE|FLOAT)")
+        & latitude.isNotNull()
+        & longitude.isNotNull()
+        & F.try_variant_get(place, "$[2]", "variant").isNull()
+    )
+    named = (F.schema_of_variant("name") == "STRING") & F.col("stationcode").isNotNull() & F.col("duedate").isNotNull()
+    return records.where(named).select(
+        "stationcode",
+        "duedate",
+        "fetched_at",
+        "response_id",
+        "pos",
+        F.try_variant_get("name", "$", "string").alias("name"),
+        F.when(is_pair, latitude).alias("latitude"),
+        F.when(is_pair, longitude).alias("longitude"),
+    )
+
+
+def write_readings_with_station_and_weather(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Write the flat table for dashboards: each reading with its station's name and position and the weather of its hour.
+
+    Name and position come from the station's newest landed record at the time
+    of the reading, or from the first later one. Readings without a record or
+    weather are kept. The table is partitioned by ``day``, so a dashboard reads
+    only the days it shows.
+    """
+    readings = dedup_station_polls(spark, data_dir)
+    described = as_of_join(
+        readings,
+        station_descriptions(spark, data_dir),
+        "stationcode",
+        "duedate",
+        ["fetched_at", "response_id", "pos"],
+        F.date_trunc("day", "duedate"),
+        out="station",
+    )
+    weather = weather_hourly_series(spark, data_dir).select("hour_start", "avg_temperature", "avg_wind")
+    flat = described.withColumn("hour_start", hour_start(F.col("duedate"))).join(weather, "hour_start", "left")
+    flat.select(
+        "stationcode",
+        "duedate",
+        "station.name",
+        "nom_arrondissement_communes",
+        "station.latitude",
+        "station.longitude",
+        "numbikesavailable",
+        "numdocksavailable",
+        "capacity",
+        F.col("avg_temperature").alias("temperature"),
+        F.col("avg_wind").alias("wind"),
+        F.to_date("duedate").alias("day"),
+    ).write.partitionBy("day").parquet(path)
+
+
+def readings_with_station_and_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flat table for dashboards, written to a new folder and read back."""
+    path = work_dir(spark, "readings_with_station_and_weather")
+    write_readings_with_station_and_weather(spark, data_dir, path)
+    return spark.read.parquet(path).drop("day")
+
+
+def rebalancing_plan(spark: SparkSession, data_dir: str, reach_m: int = 1000) -> DataFrame:
+    """Which bikes to carry from stations over half full to stations under it, at most ``reach_m`` metres away.
+
+    Each station's newest reading counts. The nearest pairs are served first,
+    each with as many bikes as both stations still allow.
+    """
+    state = station_current_state(spark, data_dir).where("capacity > 0 and numbikesavailable >= 0")
+    placed = state.join(station_positions(spark, data_dir), "stationcode").select(
+        "stationcode", "latitude", "longitude", F.expr("numbikesavailable - capacity div 2").alias("over")
+    )
+    from_stations = placed.where("over > 0").withColumnRenamed("over", "give")
+    to_stations = placed.where("over < 0").withColumn("take", -F.col("over")).drop("over")
+    served = serve_nearest_first(nearby_pairs(from_stations, to_stations, "stationcode", reach_m))
+    return served.select("from_station", "to_station", "distance_m", F.col("bikes").cast("int").alias("bikes"))
+
+
 _ANY_OBJECT = T.MapType(T.StringType(), T.VariantType())
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -87,7 +89,11 @@ def pick_weather_hour(spark: SparkSession, data_dir: str, pos: int = 10) -> Data
 
 
 def refined_ranked_records(
-    responses_df: DataFrame, commune: str = "Paris", installed: str = "OUI", n: int = 500
+    responses_df: DataFrame,
+    commune: str = "Paris",
+    installed: str = "OUI",
+    n: int = 500,
+    keep: Sequence[str] = ("response_id",),
 ) -> DataFrame:
     """Station records as the refined, sorted, limited API request returns them.
 
@@ -95,15 +101,17 @@ def refined_ranked_records(
     ``duedate`` first (NULL last, ties by array index), at most ``n`` per
     response; ``pos`` is the rank.
     """
-    records = station_records(responses_df, wide=True)
+    records = station_records(responses_df, wide=True, keep=keep)
     kept = refine(records, nom_arrondissement_communes=commune, is_installed=installed)
     ranked = kept.withColumn("rank", rank_newest()).filter(F.col("rank") < n)
-    return ranked.select("response_id", F.col("rank").alias("pos"), *STATION_FIELDS)
+    return ranked.select(*keep, F.col("rank").alias("pos"), *STATION_FIELDS)
 
 
-def station_messages(responses_df: DataFrame, pick: int | None = None) -> DataFrame:
+def station_messages(
+    responses_df: DataFrame, pick: int | None = None, keep: Sequence[str] = ("response_id",)
+) -> DataFrame:
     """Rows that the station producer publishes: refined, newest first, 500 per response, or only rank ``pick``."""
-    ranked = refined_ranked_records(responses_df)
+    ranked = refined_ranked_records(responses_df, keep=keep)
     return ranked if pick is None else pick_position(ranked, pick).drop("pos")
 
 

@@ -9,6 +9,8 @@ the session's checkpoint folder.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,7 +22,7 @@ from dockflow.schemas import STATION_FIELDS, STATION_SCHEMA, STATION_TOPIC, WEAT
 from dockflow.session import use_utc, work_dir
 from dockflow.sources.tables import read_landed_messages
 from dockflow.sources.topics import read_topic, write_topic
-from dockflow.streaming import jobs
+from dockflow.streaming import jobs, restate
 from dockflow.streaming.sinks import JsonLinesSink, last_batch, read_batches, read_documents, read_json_log
 
 WINDOW = T.StructType([T.StructField("start", T.TimestampType()), T.StructField("end", T.TimestampType())])
@@ -215,3 +217,30 @@ def landed_bikes_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
     run_to_end(jobs.start_landing(spark, s, "station"))
     typed = read_landed_messages(spark, s.output)
     return flat_window(bike_availability(typed)).select("window_start", "window_end", "date", "num_bikes_available")
+
+
+def restated_daily_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paris availability per day as first published when the day closed, and as restated by late messages."""
+    _, s = landed_settings(spark, data_dir, "restated_daily_availability")
+    run_to_end(restate.start_daily_availability(spark, s))
+    return restate.restated_figures(spark, s.output, restate.DAILY_FIGURES)
+
+
+def responses_to_hourly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed responses published to both topics, read back and reported: hourly Paris bikes beside the weather."""
+    base, s = landed_settings(spark, data_dir, "responses_to_hourly_report")
+    topics = {kind: f"{base}/{kind}_topic" for kind in ("station", "weather")}
+    for kind, topic in topics.items():
+        producer = replace(
+            s,
+            checkpoint=f"{base}/{kind}_checkpoint",
+            output=topic,
+            station_pattern="station_responses.parquet",
+            weather_pattern="weather_responses.parquet",
+        )
+        run_to_end(restate.start_publishing_with_origin(spark, producer, kind))
+    report = replace(
+        s, station_path=topics["station"], weather_path=topics["weather"], station_pattern="*.parquet", weather_pattern="*.parquet"
+    )
+    run_to_end(restate.start_hourly_report(spark, report))
+    return restate.restated_figures(spark, s.output, restate.HOURLY_FIGURES).drop("day")

@@ -19,6 +19,7 @@ first start.
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,7 +67,8 @@ class StreamSettings:
     pick: int | None = None
 
 
-def _topic(spark: SparkSession, settings: StreamSettings, topic: str) -> DataFrame:
+def topic_stream(spark: SparkSession, settings: StreamSettings, topic: str) -> DataFrame:
+    """Messages of a topic as a stream, from the source that the settings name."""
     station = topic == STATION_TOPIC
     return read_topic(
         spark,
@@ -85,7 +87,7 @@ def _topic(spark: SparkSession, settings: StreamSettings, topic: str) -> DataFra
 def station_stream(spark: SparkSession, settings: StreamSettings, delay: str | None = STATION_DELAY) -> DataFrame:
     """Decoded station messages as a stream, watermarked on duedate."""
     use_utc(spark)
-    msgs = _topic(spark, settings, STATION_TOPIC)
+    msgs = topic_stream(spark, settings, STATION_TOPIC)
     df = decode_messages(msgs, STATION_SCHEMA, keep=("partition", "offset", "timestamp"))
     return with_lateness(df, "duedate", delay) if delay else df
 
@@ -93,7 +95,7 @@ def station_stream(spark: SparkSession, settings: StreamSettings, delay: str | N
 def weather_stream(spark: SparkSession, settings: StreamSettings, delay: str | None = WEATHER_DELAY) -> DataFrame:
     """Decoded weather messages as a stream, watermarked on date."""
     use_utc(spark)
-    msgs = _topic(spark, settings, WEATHER_TOPIC)
+    msgs = topic_stream(spark, settings, WEATHER_TOPIC)
     df = decode_messages(msgs, WEATHER_SCHEMA, keep=("partition", "offset", "timestamp"))
     return with_lateness(df, "date", delay) if delay else df
 
@@ -235,7 +237,7 @@ def start_landing(spark: SparkSession, settings: StreamSettings, kind: str = "st
     use_utc(spark)
     schema = STATION_SCHEMA if kind == "station" else WEATHER_SCHEMA
     topic = STATION_TOPIC if kind == "station" else WEATHER_TOPIC
-    msgs = _topic(spark, settings, topic)
+    msgs = topic_stream(spark, settings, topic)
     decoded = decode_messages(msgs, schema, keep=("partition", "offset", "timestamp", "value"), with_flag=True)
     out = settings.output.rstrip("/")
     time_field = "duedate" if kind == "station" else "date"
@@ -300,6 +302,17 @@ def start_publishing(spark: SparkSession, settings: StreamSettings, kind: str =
     return _start(read_response_files(spark, path, True, _file_options(settings)), send, "append", settings)
 
 
+def _restated(name: str) -> Callable[[SparkSession, StreamSettings], StreamingQuery]:
+    """A job of :mod:`dockflow.streaming.restate`, which builds on this module."""
+
+    def start(spark: SparkSession, settings: StreamSettings) -> StreamingQuery:
+        from dockflow.streaming import restate
+
+        return getattr(restate, name)(spark, settings)
+
+    return start
+
+
 def _file_options(settings: StreamSettings) -> dict:
     return {"maxFilesPerTrigger": str(settings.max_files_per_trigger)} if settings.max_files_per_trigger else {}
 
@@ -319,6 +332,8 @@ JOBS = {
     "station_directory_history": start_directory_history,
     "publish_station_responses": lambda spark, s: start_publishing(spark, s, "station"),
     "publish_weather_responses": lambda spark, s: start_publishing(spark, s, "weather"),
+    "daily_availability": _restated("start_daily_availability"),
+    "hourly_report": _restated("start_hourly_report"),
 }
 
 

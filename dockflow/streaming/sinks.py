@@ -6,13 +6,14 @@ after a failure rewrites the same files or the same document ids instead of
 adding copies; together with the query checkpoint this makes the delivered
 result exactly-once even though ``foreachBatch`` itself is at-least-once.
 Rows are written by the executors; nothing but the console sink brings rows
-to the driver.
+to the driver, some at a time.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable, Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,11 +53,14 @@ class _PersistedBatch:
 class ConsoleSink:
     """Prints each micro-batch in full, cells untruncated, after a batch header.
 
-    ``num_rows`` caps the rows printed (default: the whole batch). With
-    ``tee_path`` every batch, empty ones included, is also kept as Parquet
-    under that folder.
+    ``num_rows`` caps the rows printed (default: the whole batch). Tables of
+    ``ROWS_PER_TABLE`` rows are printed one after the other, and only that many
+    rows and one partition come to the driver at a time. With ``tee_path`` every
+    batch, empty ones included, is first kept as Parquet under that folder.
     """
 
+    ROWS_PER_TABLE = 5_000
+
     def __init__(self, num_rows: int | None = None, truncate: bool = False, tee_path: str | None = None):
         self.num_rows = num_rows
         self.truncate = truncate
@@ -64,13 +68,16 @@ class ConsoleSink:
 
     def __call__(self, df: DataFrame, batch_id: int) -> None:
         with _PersistedBatch(df) as has_rows:
+            if self.tee_path:
+                df.write.mode("overwrite").parquet(batch_folder(self.tee_path, batch_id))
             print("-------------------------------------------")
             print(f"Batch: {batch_id}")
             print("-------------------------------------------")
-            n = self.num_rows if self.num_rows is not None else max(df.count(), 1)
-            df.show(n, truncate=self.truncate)
-            if self.tee_path:
-                df.write.mode("overwrite").parquet(batch_folder(self.tee_path, batch_id))
+            if not has_rows or self.num_rows is not None:
+                df.show(self.num_rows or 1, truncate=self.truncate)
+                return
+            for rows in batched(df.toLocalIterator(), self.ROWS_PER_TABLE):
+                df.sparkSession.createDataFrame(rows, df.schema).show(len(rows), truncate=self.truncate)
 
 
 class JsonLinesSink:

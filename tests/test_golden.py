@@ -209,3 +209,28 @@ def test_instants_frequent_in_the_weather_only_are_split(spark):
     w = spark.createDataFrame([(0, i, noon, i, 1) for i in range(50)], "partition int, offset long, date timestamp, temperature int, wind int")
     found = join_on_time(s, w, rows_per_split=4).collect()
     assert sorted(r.weather_offset for r in found) == list(range(50))
+
+
+def test_only_whole_json_objects_in_valid_text_decode_and_numbers_are_exact_epochs(spark):
+    """Made-up payloads: broken ends, invalid bytes, and event times given as numbers."""
+    from dockflow.operators.ingest import decode_station
+
+    payloads = {
+        b'{"capacity":7}} junk': None,
+        b'{"capacity":7},"x":1': None,
+        b'{"capacity":7},{"x":1}': None,
+        b'{"capacity":7}]': None,
+        b'{"capacity":7}\xff': None,
+        b'[{"capacity":7}]': None,
+        b'{"capacity":7': None,
+        b' {"capacity":7}\n': (None, 7),
+        b'{"capacity":7,"duedate":1704067200.5}': ("2024-01-01 00:00:00.5", 7),
+        b'{"capacity":7,"duedate":1704067200}': ("2024-01-01 00:00:00", 7),
+        b'{"capacity":7,"duedate":99999999999999999}': (None, 7),
+        b'{"capacity":7,"duedate":"1704067200"}': (None, 7),
+        b'{"capacity":"7","duedate":"2024-01-01T01:00:00+01:00"}': ("2024-01-01 00:00:00", None),
+    }
+    feed = spark.createDataFrame(list(enumerate(payloads)), "offset long, value binary")
+    found = decode_station(feed, keep=("offset",), with_flag=True).selectExpr("offset", "is_object", "string(duedate) t", "capacity")
+    got = [(r.t, r.capacity) if r.is_object else None for r in found.orderBy("offset").collect()]
+    assert got == list(payloads.values())
