@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dockflow.plans import analytics, approx, city, feeds, models, responses
+from dockflow.plans import analytics, approx, city, feeds, models, responses, silences
 
 PLANS = {
     "decode_station": feeds.decode_station_messages,
@@ -77,4 +77,6 @@ PLANS = {
     "payload_field_profile": city.payload_field_profile,
     "readings_with_station_and_weather": city.readings_with_station_and_weather,
     "rebalancing_plan": city.rebalancing_plan,
+    "feed_outages": silences.feed_outages,
+    "distinct_stations_in_range": silences.distinct_stations_in_range,
 }

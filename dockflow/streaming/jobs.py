@@ -19,7 +19,6 @@ first start.
 from __future__ import annotations
 
 import argparse
-from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -302,15 +301,25 @@ def start_publishing(spark: SparkSession, settings: StreamSettings, kind: str =
     return _start(read_response_files(spark, path, True, _file_options(settings)), send, "append", settings)
 
 
-def _restated(name: str) -> Callable[[SparkSession, StreamSettings], StreamingQuery]:
-    """A job of :mod:`dockflow.streaming.restate`, which builds on this module."""
+def start_daily_availability(spark: SparkSession, settings: StreamSettings) -> StreamingQuery:
+    """See :func:`dockflow.streaming.restate.start_daily_availability`."""
+    from dockflow.streaming import restate
 
-    def start(spark: SparkSession, settings: StreamSettings) -> StreamingQuery:
-        from dockflow.streaming import restate
+    return restate.start_daily_availability(spark, settings)
 
-        return getattr(restate, name)(spark, settings)
 
-    return start
+def start_hourly_report(spark: SparkSession, settings: StreamSettings) -> StreamingQuery:
+    """See :func:`dockflow.streaming.restate.start_hourly_report`."""
+    from dockflow.streaming import restate
+
+    return restate.start_hourly_report(spark, settings)
+
+
+def start_watch(spark: SparkSession, settings: StreamSettings, kind: str = "station") -> StreamingQuery:
+    """See :mod:`dockflow.streaming.watch`: record when stations, or topics, were last heard of."""
+    from dockflow.streaming import watch
+
+    return (watch.start_station_watch if kind == "station" else watch.start_feed_watch)(spark, settings)
 
 
 def _file_options(settings: StreamSettings) -> dict:
@@ -332,8 +341,10 @@ JOBS = {
     "station_directory_history": start_directory_history,
     "publish_station_responses": lambda spark, s: start_publishing(spark, s, "station"),
     "publish_weather_responses": lambda spark, s: start_publishing(spark, s, "weather"),
-    "daily_availability": _restated("start_daily_availability"),
-    "hourly_report": _restated("start_hourly_report"),
+    "daily_availability": start_daily_availability,
+    "hourly_report": start_hourly_report,
+    "watch_stations": lambda spark, s: start_watch(spark, s, "station"),
+    "watch_topics": lambda spark, s: start_watch(spark, s, "topic"),
 }
 
 
