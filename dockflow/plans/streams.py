@@ -244,3 +244,10 @@ def responses_to_hourly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     run_to_end(restate.start_hourly_report(spark, report))
     return restate.restated_figures(spark, s.output, restate.HOURLY_FIGURES).drop("day")
+
+
+def readings_without_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paris readings that drop out of the comparison with the weather because no weather message covers their hour."""
+    _, s = landed_settings(spark, data_dir, "readings_without_weather")
+    run_to_end(restate.start_uncovered_readings(spark, s))
+    return restate.readings_not_covered(spark, s.output)

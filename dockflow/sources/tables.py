@@ -37,5 +37,10 @@ def read_landed_messages(spark: SparkSession, output: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
-    """Messages a landing job under ``output`` could not decode, with the raw value and ``batch``."""
-    return spark.read.parquet(f"{output.rstrip('/')}/quarantine")
+    """Messages a landing job under ``output`` could not decode, with the raw value and ``batch``; none if all decoded."""
+    from dockflow.streaming.sinks import paths_exist
+
+    path = f"{output.rstrip('/')}/quarantine"
+    if not paths_exist(spark, f"{path}/batch=*"):
+        return spark.createDataFrame([], "partition int, offset long, timestamp timestamp, value binary, batch int")
+    return spark.read.parquet(path)

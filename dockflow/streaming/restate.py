@@ -180,3 +180,38 @@ def start_hourly_report(spark: SparkSession, settings: StreamSettings) -> Stream
     rows = readings.unionByName(forecasts, allowMissingColumns=True).withColumn("day", F.to_date("hour_start"))
     sink = RestatingSink(settings.output, hourly_report)
     return start_stream(rows, sink, "append", settings.checkpoint, settings.trigger, settings.query_name)
+
+
+# --- readings that no weather covers ---------------------------------------------
+
+_UNCOVERED = "day date, stationcode string, duedate timestamp, numbikesavailable int, newest timestamp"
+
+
+def uncovered_readings(rows: DataFrame) -> DataFrame:
+    """Paris readings in hours without a weather message, and in a row of its own the newest Paris reading of each day."""
+    first = F.min(F.struct("timestamp", "partition", "offset", "numbikesavailable", "nom_arrondissement_communes"))
+    readings = rows.where("stationcode is not null").groupBy("day", "hour_start", "stationcode", "duedate").agg(first.alias("first"))
+    paris = in_commune(readings.select("day", "hour_start", "stationcode", "duedate", "first.*"))
+    covered = rows.where("stationcode is null").select("hour_start").distinct()
+    missing = paris.join(covered, "hour_start", "left_anti").select("day", "stationcode", "duedate", "numbikesavailable")
+    return missing.unionByName(paris.groupBy("day").agg(F.max("duedate").alias("newest")), allowMissingColumns=True)
+
+
+def start_uncovered_readings(spark: SparkSession, settings: StreamSettings) -> StreamingQuery:
+    """Keep under ``settings.output`` the Paris readings that no weather message covers; late messages correct them."""
+    readings = station_stream(spark, settings, delay=None).where("stationcode is not null and duedate is not null")
+    weather = decode_messages(topic_stream(spark, settings, WEATHER_TOPIC), _WEATHER_TEXT, keep=())
+    hours = weather.select(hour_start(forecast_time(F.col("date"), F.col("hour_data"))).alias("hour_start"))
+    rows = readings.withColumn("hour_start", hour_start(F.col("duedate"))).unionByName(hours, allowMissingColumns=True)
+    sink = RestatingSink(settings.output, uncovered_readings)
+    return start_stream(
+        rows.withColumn("day", F.to_date("hour_start")), sink, "append", settings.checkpoint, settings.trigger, settings.query_name
+    )
+
+
+def readings_not_covered(spark: SparkSession, path: str) -> DataFrame:
+    """The readings that :func:`start_uncovered_readings` found, of hours that are over by the newest Paris reading."""
+    found = restated_figures(spark, path, _UNCOVERED)
+    newest = found.agg(F.max(F.unix_micros("newest"))).first()[0]
+    is_over = hour_start(F.col("duedate")) + F.expr("interval 1 hour") <= F.timestamp_micros(F.lit(newest or 0))
+    return found.where(F.col("stationcode").isNotNull() & is_over).select("stationcode", "duedate", "numbikesavailable")

@@ -222,3 +222,25 @@ def test_report_of_responses_is_the_same_in_one_and_in_many_arrivals_with_replay
     found = restate.restated_figures(spark, report.output, restate.HOURLY_FIGURES).drop("day")
     ok, why = same_multiset(rows_of_spark(found), expected)
     assert ok, why
+
+
+def test_readings_without_weather_and_those_with_it_are_all_paris_readings(spark, tmp_dir, sf001):
+    paris = analytics.dedup_station_polls(spark, sf001).where("nom_arrondissement_communes = 'Paris'")
+    readings = rows_of_spark(paris.select("stationcode", "duedate", "numbikesavailable"))
+    times = rows_of_spark(analytics.weather_event_time(spark, sf001).where("event_time is not null").select("event_time"))
+    covered, newest = {at[:13] for (at,) in times}, max(due for _, due, _ in readings)
+    expected = [r for r in readings if r[1][:13] not in covered and r[1][:13] < newest[:13]]
+    assert expected and len(expected) < len(readings)
+    ok, why = same_multiset(rows_of_spark(streams.readings_without_weather(spark, sf001)), expected)
+    assert ok, why
+
+    settings = StreamSettings(
+        checkpoint=f"{tmp_dir}/checkpoint", source="files", station_path=f"{tmp_dir}/s/*", weather_path=f"{tmp_dir}/w/*",
+        output=f"{tmp_dir}/out", trigger={"availableNow": True},
+    )
+    for turn in (1, 0):
+        for kind, name in (("s", "station_feed"), ("w", "weather_feed")):
+            spark.read.parquet(f"{sf001}/{name}.parquet").where(F.col("offset") % 2 == turn).write.parquet(f"{tmp_dir}/{kind}/{turn}")
+        streams.run_to_end(restate.start_uncovered_readings(spark, settings))
+    ok, why = same_multiset(rows_of_spark(restate.readings_not_covered(spark, settings.output)), expected)
+    assert ok, why
