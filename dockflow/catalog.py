@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dockflow.plans import analytics, approx, city, feeds, models, responses, silences
+from dockflow.plans import analytics, approx, city, feeds, models, responses, riders, silences
 
 PLANS = {
     "decode_station": feeds.decode_station_messages,
@@ -79,4 +79,7 @@ PLANS = {
     "rebalancing_plan": city.rebalancing_plan,
     "feed_outages": silences.feed_outages,
     "distinct_stations_in_range": silences.distinct_stations_in_range,
+    "station_service_time": riders.station_service_time,
+    "nearest_bike_when_empty": riders.nearest_bike_when_empty,
+    "usage_by_weather_factor": riders.usage_by_weather_factor,
 }

@@ -91,6 +91,24 @@ def with_running_max_before(
     )
 
 
+def with_last_known(df: DataFrame, key: Sequence[str], order: Sequence[str], values: Sequence[str], bucket: Column) -> DataFrame:
+    """``df`` with each NULL in the columns ``values`` replaced by the key's latest earlier value, if it has one.
+
+    Inside a bucket a window looks back; for the rows before a bucket's first
+    value it is carried over from earlier buckets, out of the summary.
+    """
+    key = list(key)
+    df = materialize(df.withColumn("_bucket", bucket))
+    until_now = Window.partitionBy(*key, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    known = [F.max_by(v, F.when(F.col(v).isNotNull(), _order_struct(order))).alias(v) for v in values]
+    last = df.groupBy(*key, "_bucket").agg(*known)
+    earlier = Window.partitionBy(*key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = last.select(*key, "_bucket", *[F.last(v, ignorenulls=True).over(earlier).alias(f"_{v}") for v in values])
+    here = df.withColumns({v: F.last(v, ignorenulls=True).over(until_now) for v in values})
+    joined = here.join(carried, [*key, "_bucket"], "left")
+    return joined.withColumns({v: F.coalesce(v, f"_{v}") for v in values}).select(*df.drop("_bucket").columns)
+
+
 def as_of_join(
     rows: DataFrame, records: DataFrame, key: str, time: str, tie: Sequence[str], bucket: Column, out: str = "record"
 ) -> DataFrame:

@@ -21,8 +21,8 @@ _POSITION = T.StructType(
 )
 
 
-def hourly_city_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bikes at Paris stations at each hour's end, bikes taken and returned during it, and the hour's weather.
+def hourly_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paris stations and bikes at each hour's end, and bikes taken and returned during it.
 
     A station's newest count is its first one plus all changes since. So the
     city's total is a running sum over one row per hour, and no station's
@@ -39,10 +39,18 @@ def hourly_city_usage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.coalesce(F.greatest(change, F.lit(0)), F.lit(0))).alias("bikes_returned"),
     )
     until_now = Window.orderBy("hour_start").rowsBetween(Window.unboundedPreceding, 0)
-    totals = per_hour.withColumns(
-        {"stations": F.sum("new_stations").over(until_now), "bikes": F.sum("net").over(until_now)}
+    return per_hour.select(
+        "hour_start",
+        F.sum("new_stations").over(until_now).alias("stations"),
+        F.sum("net").over(until_now).alias("bikes"),
+        "bikes_taken",
+        "bikes_returned",
     )
-    return totals.join(weather_hourly_series(spark, data_dir), "hour_start", "left").select(
+
+
+def hourly_city_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bikes at Paris stations at each hour's end, bikes taken and returned during it, and the hour's weather."""
+    return hourly_usage(spark, data_dir).join(weather_hourly_series(spark, data_dir), "hour_start", "left").select(
         "hour_start", "stations", "bikes", "bikes_taken", "bikes_returned", "avg_temperature", "avg_wind"
     )
 

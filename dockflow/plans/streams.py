@@ -22,7 +22,7 @@ from dockflow.schemas import STATION_FIELDS, STATION_SCHEMA, STATION_TOPIC, WEAT
 from dockflow.session import use_utc, work_dir
 from dockflow.sources.tables import read_landed_messages
 from dockflow.sources.topics import read_topic, write_topic
-from dockflow.streaming import jobs, restate
+from dockflow.streaming import archive, jobs, restate
 from dockflow.streaming.sinks import JsonLinesSink, last_batch, read_batches, read_documents, read_json_log
 
 WINDOW = T.StructType([T.StructField("start", T.TimestampType()), T.StructField("end", T.TimestampType())])
@@ -251,3 +251,10 @@ def readings_without_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     _, s = landed_settings(spark, data_dir, "readings_without_weather")
     run_to_end(restate.start_uncovered_readings(spark, s))
     return restate.readings_not_covered(spark, s.output)
+
+
+def station_reading_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every known reading of every station once, from the messages and the landed responses, read back from its table."""
+    _, s = landed_settings(spark, data_dir, "station_reading_archive")
+    run_to_end(archive.start_reading_archive(spark, s, data_dir, "station_responses.parquet"))
+    return archive.reading_archive(spark, s.output)
