@@ -73,6 +73,7 @@ PLANS = {
     "rain_effect_by_station": analytics.rain_effect_by_station,
     "forecast_revisions": responses.forecast_revisions,
     "hourly_city_usage": city.hourly_city_usage,
+    "rolling_day_availability": city.rolling_day_availability,
     "station_area_availability": city.station_area_availability,
     "payload_field_profile": city.payload_field_profile,
     "readings_with_station_and_weather": city.readings_with_station_and_weather,

@@ -47,6 +47,22 @@ def windowed_agg(
     )
 
 
+def sums_by_panes(df: DataFrame, time: str, sums: dict[str, Column], panes: int, slide: str = SLIDE, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Sums per ``keys`` and window of ``panes`` times ``slide``, for windows that hold many slides.
+
+    Each row is added up once, in the pane of one slide that holds it, and the
+    windows are added up from panes. So a long window doesn't multiply the
+    rows, only the panes. Columns: window_start, window_end, the keys, the sums.
+    """
+    step = F.expr(f"interval {slide}")
+    added = [F.sum(value).alias(name) for name, value in sums.items()]
+    per_pane = df.where(F.col(time).isNotNull()).groupBy(F.window(time, slide)["start"].alias("pane"), *keys).agg(*added)
+    starts = F.sequence(F.col("pane") - step * (panes - 1), F.col("pane"), step)
+    held = per_pane.withColumn("window_start", F.explode(starts))
+    windows = held.groupBy("window_start", *keys).agg(*[F.sum(name).alias(name) for name in sums])
+    return windows.select("window_start", (F.col("window_start") + step * panes).alias("window_end"), *keys, *sums)
+
+
 def flat_window(df: DataFrame) -> DataFrame:
     """Replace the ``window`` struct by window_start and window_end columns."""
     rest = [c for c in df.columns if c != "window"]

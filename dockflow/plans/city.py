@@ -11,7 +11,7 @@ from dockflow.functions.time import hour_start
 from dockflow.operators.ingest import flatten_records, message_text
 from dockflow.operators.rebalancing import nearby_pairs, serve_nearest_first
 from dockflow.operators.sequences import as_of_join, with_previous
-from dockflow.operators.windows import in_commune
+from dockflow.operators.windows import in_commune, sums_by_panes
 from dockflow.plans.analytics import dedup_station_polls, station_current_state, weather_hourly_series
 from dockflow.plans.inputs import feed, responses
 from dockflow.session import work_dir
@@ -55,6 +55,20 @@ def hourly_city_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rolling_day_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings, mean bikes and share of empty stations in Paris over 24 hours, restated every 5 minutes."""
+    rows = in_commune(dedup_station_polls(spark, data_dir)).where("numbikesavailable >= 0")
+    bikes = F.col("numbikesavailable")
+    sums = {"readings": F.lit(1), "bikes": bikes, "empty": F.when(bikes == 0, 1).otherwise(0)}
+    return sums_by_panes(rows, "duedate", sums, panes=288, slide="5 minutes").select(
+        "window_start",
+        "window_end",
+        "readings",
+        (F.col("bikes") / F.col("readings")).alias("avg_bikes"),
+        (F.col("empty") / F.col("readings")).alias("empty_share"),
+    )
+
+
 def station_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns stationcode, latitude and longitude: each station's place in its newest landed record that has one."""
     keep = ("response_id", "fetched_at")

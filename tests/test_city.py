@@ -5,7 +5,10 @@ from __future__ import annotations
 import json
 from datetime import datetime, timezone
 
-from dockflow.plans import city
+from pyspark.sql import functions as F
+
+from dockflow.operators.windows import in_commune, sums_by_panes
+from dockflow.plans import city, feeds
 from dockflow.schemas import RESPONSE_SCHEMA, TOPIC_SCHEMA
 
 
@@ -43,3 +46,10 @@ def test_areas_follow_the_newest_valid_coordinates(spark, tmp_dir):
         (-1, 0, 1, 1, 1.0),
         (None, None, 2, 2, 8.0),
     }
+
+
+def test_windows_from_panes_equal_windows_from_rows(spark, odd):
+    rows = in_commune(feeds.decode_station_messages(spark, odd)).withColumn("date", F.date_format("duedate", "yyyy-MM-dd"))
+    found = sums_by_panes(rows, "duedate", {"num_bikes_available": F.col("numbikesavailable")}, panes=2, keys=("date",))
+    expected = feeds.bikes_by_window(spark, odd)
+    assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
