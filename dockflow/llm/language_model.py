@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dockflow.session import ship_to_executors
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 12 << 20
 END = 0x9E3779B97F4A7C14
 PAIR_WEIGHT = 500.0
 STRETCH = 512
