@@ -63,15 +63,19 @@ def event_time(read: Column, text: Column, path: str, name: str) -> Column:
     """``read``, the time that a JSON parse gave for field ``name`` of the object at ``path`` of ``text``, numbers exact.
 
     Spark's parse takes whole epoch seconds only and lets large ones overflow. So
-    a value that isn't a text is looked at again: a number within the years 1 to
-    9999 is that many epoch seconds, to the microsecond, and any other is NULL.
+    a fractional or large number is looked at again: within the years 1 to 9999
+    it is that many epoch seconds, to the microsecond, and any other is NULL. The
+    second parse is left out wherever the text shows that the first one is exact:
+    a time given as text, NULL or up to ten digits, or not given at all.
     """
     value = F.try_variant_get(F.try_parse_json(text), f"{path}.{name}", "variant")
     is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
     seconds = F.try_variant_get(value, "$", "decimal(38,6)")
     in_range = F.when(seconds.between(FIRST_SECOND, LAST_SECOND), (seconds * 1_000_000).cast("bigint"))
     is_text = F.contains(text, F.lit(f'{name}":"')) | F.contains(text, F.lit(f'{name}": "'))
-    return F.when(is_text, read).when(is_number, F.timestamp_micros(in_range)).otherwise(read)
+    is_short = F.rlike(text, F.lit(rf'{name}"\s*:\s*(null|-?[0-9]{{1,10}})\s*[,}}]')) & (F.regexp_count(text, F.lit(name)) == 1)
+    is_absent = ~F.contains(text, F.lit(name)) & ~F.contains(text, F.lit("\\"))
+    return F.when(is_text | is_short | is_absent, read).when(is_number, F.timestamp_micros(in_range)).otherwise(read)
 
 
 def field_columns(parsed: Column, text: Column, schema: T.StructType, path: str = "$") -> list[Column]:
