@@ -13,8 +13,8 @@ each side to one row per instant first (count, sums, non-NULL counts), joins
 those one-to-one and weights the sums by the partner counts. The result equals
 aggregating the m * n pairs exactly, while the shuffle carries one row per
 instant and side, so a popular instant (midnight, the top of an hour) cannot
-create a hot task. Streams use the literal join then aggregate, which is what
-Structured Streaming's stream-stream join supports.
+create a hot task. Streams do the same in one aggregate over both sides, whose
+state is one row per open instant instead of the readings themselves.
 """
 
 from __future__ import annotations
@@ -107,29 +107,47 @@ def join_on_time(
     )
 
 
-def _pairs_aggregate(pairs: DataFrame, size: str, slide: str) -> DataFrame:
-    return pairs.groupBy(
-        time_window(F.col("date"), size, slide).alias("window"), day_label(F.col("date")).alias("date")
-    ).agg(
-        F.sum("numbikesavailable").alias("total_bikes_available"),
-        F.avg("temperature").alias("avg_temperature"),
-        F.avg("wind").alias("avg_wind"),
+def _instants_joined(stations: DataFrame, weather: DataFrame) -> DataFrame:
+    """Counts and sums of both sides per instant, for batch input: each side reduced, then joined one to one."""
+    s = stations.groupBy("duedate").agg(
+        F.count(F.lit(1)).alias("m"),
+        F.sum("numbikesavailable").alias("bikes"),
     )
+    w = weather.groupBy("date").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("temperature").alias("temp_sum"),
+        F.count("temperature").alias("temp_n"),
+        F.sum("wind").alias("wind_sum"),
+        F.count("wind").alias("wind_n"),
+    )
+    return s.join(w, s["duedate"] == w["date"], "inner")
 
 
-def bikes_and_weather_pairs(
-    stations: DataFrame, weather: DataFrame, commune: str = COMMUNE, size: str = SIZE, slide: str = SLIDE
-) -> DataFrame:
-    """Windowed sum and means over the literal join; the form a stream-stream join takes.
+def _instants_merged(stations: DataFrame, weather: DataFrame) -> DataFrame:
+    """The same rows for streams: both sides run into one aggregate, which keeps one row of state per instant.
 
-    The commune test sits inside the join condition, where Catalyst pushes it
-    below the join. The result keeps ``window``.
+    The weather comes first in the union, so its watermark closes the instants of both sides.
     """
-    cond = (weather["date"] == stations["duedate"]) & (stations["nom_arrondissement_communes"] == F.lit(commune))
-    pairs = stations.join(weather, cond, "inner").select(
-        weather["date"], stations["numbikesavailable"], weather["temperature"], weather["wind"]
+    w = weather.select(
+        "date", F.lit(0).alias("is_station"), F.lit(None).cast("int").alias("numbikesavailable"), "temperature", "wind"
+    )
+    s = stations.select(
+        F.col("duedate").alias("date"),
+        F.lit(1).alias("is_station"),
+        "numbikesavailable",
+        F.lit(None).cast("int").alias("temperature"),
+        F.lit(None).cast("int").alias("wind"),
+    )
+    merged = w.union(s).groupBy("date").agg(
+        F.sum("is_station").alias("m"),
+        F.sum("numbikesavailable").alias("bikes"),
+        F.sum(1 - F.col("is_station")).alias("n"),
+        F.sum("temperature").alias("temp_sum"),
+        F.count("temperature").alias("temp_n"),
+        F.sum("wind").alias("wind_sum"),
+        F.count("wind").alias("wind_n"),
     )
-    return _pairs_aggregate(pairs, size, slide)
+    return merged.filter("m > 0 AND n > 0")
 
 
 def bikes_and_weather(
@@ -143,44 +161,24 @@ def bikes_and_weather(
     """Bikes summed and weather averaged over joined pairs, per (window, day) of the weather time.
 
     Output columns: [window_start, window_end,] date, total_bikes_available,
-    avg_temperature, avg_wind. Batch input is reduced per instant before the
-    join (see the module notes); streaming input joins the rows themselves.
+    avg_temperature, avg_wind. Both sides are reduced to counts and sums per
+    instant first (see the module notes). As a stream this takes append mode
+    and a watermark on the weather's date.
     """
-    if stations.isStreaming or weather.isStreaming:
-        result = bikes_and_weather_pairs(stations, weather, commune, size, slide)
-    else:
-        s = (
-            in_commune(stations, commune)
-            .filter(F.col("duedate").isNotNull())
-            .groupBy("duedate")
-            .agg(
-                F.count(F.lit(1)).alias("m"),
-                F.sum("numbikesavailable").alias("bikes"),
-            )
-        )
-        w = (
-            weather.filter(F.col("date").isNotNull())
-            .groupBy("date")
-            .agg(
-                F.count(F.lit(1)).alias("n"),
-                F.sum("temperature").alias("temp_sum"),
-                F.count("temperature").alias("temp_n"),
-                F.sum("wind").alias("wind_sum"),
-                F.count("wind").alias("wind_n"),
-            )
-        )
-        per_instant = s.join(w, s["duedate"] == w["date"], "inner")
-        result = per_instant.groupBy(
-            time_window(F.col("date"), size, slide).alias("window"), day_label(F.col("date")).alias("date")
-        ).agg(
-            F.sum(F.col("bikes") * F.col("n")).alias("total_bikes_available"),
-            F.try_divide(
-                F.sum(F.col("temp_sum") * F.col("m")).cast("double"), F.sum(F.col("temp_n") * F.col("m"))
-            ).alias("avg_temperature"),
-            F.try_divide(
-                F.sum(F.col("wind_sum") * F.col("m")).cast("double"), F.sum(F.col("wind_n") * F.col("m"))
-            ).alias("avg_wind"),
-        )
+    s = in_commune(stations, commune).filter(F.col("duedate").isNotNull())
+    w = weather.filter(F.col("date").isNotNull())
+    per_instant = _instants_merged(s, w) if s.isStreaming or w.isStreaming else _instants_joined(s, w)
+    result = per_instant.groupBy(
+        time_window(F.col("date"), size, slide).alias("window"), day_label(F.col("date")).alias("date")
+    ).agg(
+        F.sum(F.col("bikes") * F.col("n")).alias("total_bikes_available"),
+        F.try_divide(F.sum(F.col("temp_sum") * F.col("m")).cast("double"), F.sum(F.col("temp_n") * F.col("m"))).alias(
+            "avg_temperature"
+        ),
+        F.try_divide(F.sum(F.col("wind_sum") * F.col("m")).cast("double"), F.sum(F.col("wind_n") * F.col("m"))).alias(
+            "avg_wind"
+        ),
+    )
     if keep_window:
         return flat_window(result).select(
             "window_start", "window_end", "date", "total_bikes_available", "avg_temperature", "avg_wind"

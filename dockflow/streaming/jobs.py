@@ -189,8 +189,9 @@ def start_weather_window(spark: SparkSession, settings: StreamSettings, sink: st
 def start_bikes_weather_join(spark: SparkSession, settings: StreamSettings) -> StreamingQuery:
     """Join both streams on equal event time, aggregate per window, print closed windows (append).
 
-    Only the weather stream carries a watermark; through the equality on time it
-    bounds the join state of both sides and closes the windows.
+    Only the weather stream carries a watermark; it closes the instants of both
+    sides and the windows. The state holds counts and sums per open instant and
+    window, however many readings share an instant.
     """
     stations = station_stream(spark, settings, delay=None)
     weather = weather_stream(spark, settings, JOIN_DELAY)

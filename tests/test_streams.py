@@ -48,6 +48,58 @@ def test_join_job_emits_closed_windows_once(spark, data):
     _same(got, closed)
 
 
+def test_join_job_keeps_instants_instead_of_readings(spark, tmp_dir):
+    import json
+    from itertools import product
+
+    from dockflow.schemas import STATION_TOPIC, TOPIC_SCHEMA, WEATHER_TOPIC
+    from dockflow.sources.topics import read_topic
+    from dockflow.streaming import jobs
+    from dockflow.streaming.sinks import read_batches
+
+    # Made-up readings: (minute, bikes, commune) and (minute, temperature); 80 and 60 of them share minute 7.
+    stations = [(7, n % 5, "Paris") for n in range(80)] + [(7, 50, "Clichy"), (8, 3, "Paris"), (11, None, "Paris")]
+    weather = [(7, n % 7) for n in range(60)] + [(9, 30), (11, 4), (11, None)]
+
+    def arrive(number, topic, rows):
+        values = [bytearray(json.dumps(r).encode()) for r in rows]
+        messages = [(number * 1000 + i, 0, topic, None, v, None, 0) for i, v in enumerate(values)]
+        spark.createDataFrame(messages, TOPIC_SCHEMA).coalesce(1).write.parquet(f"{tmp_dir}/{topic}/{number}")
+
+    settings = jobs.StreamSettings(
+        checkpoint=f"{tmp_dir}/checkpoint",
+        source="files",
+        station_path=f"{tmp_dir}/{STATION_TOPIC}/*",
+        weather_path=f"{tmp_dir}/{WEATHER_TOPIC}/*",
+        starting_offsets="earliest",
+        tee_path=f"{tmp_dir}/printed",
+        trigger={"availableNow": True},
+    )
+    state = []
+    for number in range(3):  # two arrivals with half of the readings each, then one that closes the windows
+        s = [{"duedate": f"2024-03-20T10:{m:02}:00Z", "numbikesavailable": b, "nom_arrondissement_communes": c}
+             for m, b, c in stations[number::2]] if number < 2 else []
+        w = [{"date": f"2024-03-20T10:{m:02}:00Z", "temperature": t, "wind": 1} for m, t in weather[number::2]]
+        arrive(number, STATION_TOPIC, s)
+        arrive(number, WEATHER_TOPIC, w if number < 2 else [{"date": "2024-03-20T11:00:00Z"}])
+        query = jobs.start_bikes_weather_join(spark, settings)
+        streams.run_to_end(query)
+        state += [o["numRowsTotal"] for p in query.recentProgress for o in p["stateOperators"]]
+
+    expected = []
+    for start in (0, 5, 10):
+        pairs = [(b, t) for (m, b, c), (n, t) in product(stations, weather)
+                 if m == n and c == "Paris" and start <= m < start + 10]
+        bikes, temperatures = ([v for v in side if v is not None] for side in zip(*pairs, strict=True))
+        mean = sum(temperatures) / len(temperatures)
+        expected.append(("2024-03-20", sum(bikes) if bikes else None, mean, 1.0))
+    got = rows_of_spark(read_batches(spark, settings.tee_path).drop("_batch"))
+    ok, why = same_multiset(got, expected)
+    assert ok, why
+    assert 0 < max(state) <= 5  # minutes 7, 8, 9 and 11, and the closing message
+    assert read_topic(spark, STATION_TOPIC, "files", path=settings.station_path, streaming=False).count() == len(stations)
+
+
 def test_landing_splits_objects_from_quarantine(spark, data):
     landed = streams.land_station_messages(spark, data)
     decoded = feeds.stations_with_flag(spark, data)
