@@ -164,7 +164,7 @@ def weather_window_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bikes_weather_join_console(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream-stream join then windowed aggregate in append mode; returns every emitted row."""
+    """Both streams matched on equal time, then a windowed aggregate in append mode; returns every emitted row."""
     base, s = landed_settings(spark, data_dir, "bikes_weather_join_console")
     s.tee_path = f"{base}/printed"
     run_to_end(jobs.start_bikes_weather_join(spark, s))
