@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.schemas import TOPIC_COLUMNS, TOPIC_SCHEMA
+from dockflow.sources.tables import read_named
 
 
 def read_topic(
@@ -34,8 +35,9 @@ def read_topic(
     starting at ``starting_offsets`` (the latest offsets by default, as a
     live consumer does; a batch read covers the earliest to the latest
     offsets, since Kafka batch reads cannot start at the latest). ``source="files"`` reads Parquet files named by
-    ``pattern`` inside the folder ``path``; as a stream, each new file is
-    picked up once, oldest first.
+    ``pattern`` inside the folder ``path``, or the one table of that name, be it
+    a file or a folder of files; as a stream, each new file is picked up once,
+    oldest first.
     """
     reader = spark.readStream if streaming else spark.read
     if source == "kafka":
@@ -56,10 +58,10 @@ def read_topic(
     if source == "files":
         if not path:
             raise ValueError("path is required for the files source")
-        r = reader.schema(TOPIC_SCHEMA).option("pathGlobFilter", pattern)
+        r = reader.schema(TOPIC_SCHEMA)
         if streaming and max_files_per_trigger:
             r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        df = r.options(**(options or {})).parquet(path)
+        df = read_named(r.options(**(options or {})), path, pattern)
         return df.filter(F.col("topic") == F.lit(topic)).select(*TOPIC_COLUMNS)
     raise ValueError(f"unknown topic source {source!r}")
 

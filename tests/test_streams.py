@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from dockflow.plans import feeds, streams
+from dockflow.schemas import STATION_TOPIC, TOPIC_SCHEMA, WEATHER_TOPIC
 from dockflow.streaming.sinks import DocumentSink, JsonLinesSink, ParquetBatchSink, read_documents
 from tests.helpers import rows_of_spark, same_multiset
 
@@ -241,3 +244,29 @@ def test_weather_landing_keeps_the_objects(spark, data):
     landed = streams.land_weather_messages(spark, data)
     decoded = weather(spark, data, keep=("partition", "offset", "timestamp"), with_flag=True)
     _same(landed, decoded.filter("is_object").drop("is_object"))
+
+
+@pytest.fixture(scope="module")
+def tables_of_files(spark, tmp_path_factory):
+    """A data folder whose tables are folders of two files each; all messages are made up for the test."""
+    folder, at = tmp_path_factory.mktemp("tables"), dt.datetime(2024, 3, 9)
+    bike = {"duedate": "2024-03-09T10:02:00+00:00", "nom_arrondissement_communes": "Paris"}
+    bikes = [bike | {"stationcode": code, "numbikesavailable": n} for code, n in (("1", 5), ("2", 7))]
+    hours = [
+        {"date": f"2024-03-{day}T10:02:00+00:00", "hour_data": "11:00", "temperature": t, "wind": 20} for day, t in (("09", 8), ("10", 9))
+    ]
+    for name, topic, messages in (("station_feed", STATION_TOPIC, bikes), ("weather_feed", WEATHER_TOPIC, hours)):
+        rows = [(i, 0, topic, None, json.dumps(message).encode(), at, 0) for i, message in enumerate(messages)]
+        spark.createDataFrame(rows, TOPIC_SCHEMA).repartition(2, "offset").write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    ("name", "columns", "expected"),
+    [
+        ("bikes_weather_join_console", ["total_bikes_available", "avg_temperature"], [(12, 8.0)] * 2),
+    ],
+)
+def test_a_table_may_be_a_folder_of_files(spark, tables_of_files, name, columns, expected):
+    found = getattr(streams, name)(spark, tables_of_files).select(*columns).collect()
+    assert sorted(map(tuple, found)) == expected
