@@ -268,6 +268,7 @@ def tables_of_files(spark, tmp_path_factory):
         ("bikes_window_console", ["date", "num_bikes_available"], [("2024-03-09", 12)] * 2),
         ("land_station_messages", ["offset", "numbikesavailable"], [(0, 5), (1, 7)]),
         ("land_weather_messages", ["offset", "temperature"], [(0, 8), (1, 9)]),
+        ("landed_bikes_by_window", ["date", "num_bikes_available"], [("2024-03-09", 12)] * 2),
     ],
 )
 def test_a_table_may_be_a_folder_of_files(spark, tables_of_files, name, columns, expected):
