@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dockflow.operators.ingest import flatten_records
 from dockflow.operators.readings import READING_FIELDS
 from dockflow.schemas import RESPONSE_SCHEMA
+from dockflow.sources.tables import read_named
 from dockflow.streaming.jobs import StreamSettings, start_stream, station_stream
 from dockflow.streaming.restate import RestatingSink, restated_figures
 
@@ -51,7 +52,7 @@ def start_reading_archive(spark: SparkSession, settings: StreamSettings, respons
     rewrites only the days that it tells of.
     """
     messages = station_stream(spark, settings, delay=None).withColumn("is_record", F.lit(False))
-    landed = spark.readStream.schema(RESPONSE_SCHEMA).option("pathGlobFilter", pattern).parquet(responses)
+    landed = read_named(spark.readStream.schema(RESPONSE_SCHEMA), responses, pattern)
     records = flatten_records(landed, keep=("response_id", "fetched_at")).withColumn("is_record", F.lit(True))
     rows = messages.unionByName(records, allowMissingColumns=True).where("stationcode is not null and duedate is not null")
     sink = RestatingSink(settings.output, archived_readings)

@@ -22,6 +22,7 @@ from dockflow.operators.ingest import decode_messages, flatten_numbered
 from dockflow.operators.windows import in_commune
 from dockflow.schemas import RESPONSE_SCHEMA, STATION_FIELDS, STATION_SCHEMA, STATION_TOPIC, WEATHER_FIELDS, WEATHER_SCHEMA, WEATHER_TOPIC
 from dockflow.session import use_utc
+from dockflow.sources.tables import read_named
 from dockflow.sources.topics import write_topic
 from dockflow.streaming.jobs import StreamSettings, start_stream, station_stream, topic_stream
 from dockflow.streaming.sinks import paths_exist
@@ -119,10 +120,11 @@ _WEATHER_TEXT = T.StructType(
 def start_publishing_with_origin(spark: SparkSession, settings: StreamSettings, kind: str = "station") -> StreamingQuery:
     """Publish the messages of a landed table of API responses, as it grows, each with its origin.
 
-    The table is the Parquet folder ``settings.station_path`` or
-    ``weather_path``. Messages go to Kafka if ``bootstrap_servers`` is set, and
-    else to the topic folder ``settings.output``. A batch that is replayed
-    publishes its messages again; their origin tells consumers so.
+    The table is what ``settings.station_pattern`` or ``weather_pattern`` names
+    in the folder ``station_path`` or ``weather_path``. Messages go to Kafka if
+    ``bootstrap_servers`` is set, and else to the topic folder
+    ``settings.output``. A batch that is replayed publishes its messages again;
+    their origin tells consumers so.
     """
     from dockflow.plans.responses import station_messages
 
@@ -131,7 +133,7 @@ def start_publishing_with_origin(spark: SparkSession, settings: StreamSettings,
     path, pattern = (
         (settings.station_path, settings.station_pattern) if station else (settings.weather_path, settings.weather_pattern)
     )
-    reader = spark.readStream.schema(RESPONSE_SCHEMA).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(RESPONSE_SCHEMA)
     if settings.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", settings.max_files_per_trigger)
     fields = [*(STATION_FIELDS if station else WEATHER_FIELDS), *(field.name for field in _ORIGIN)]
@@ -145,7 +147,8 @@ def start_publishing_with_origin(spark: SparkSession, settings: StreamSettings,
         rows = station_messages(batch, keep=keep) if station else flatten_numbered(batch, _WEATHER_TEXT, keep=keep)
         write_topic(rows.select(encode_json(fields).alias("value")), STATION_TOPIC if station else WEATHER_TOPIC, **where)
 
-    return start_stream(reader.parquet(path), send, "append", settings.checkpoint, settings.trigger, settings.query_name)
+    landed = read_named(reader, path, pattern)
+    return start_stream(landed, send, "append", settings.checkpoint, settings.trigger, settings.query_name)
 
 
 def hourly_report(rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockflow.plans import feeds, streams
-from dockflow.schemas import STATION_TOPIC, TOPIC_SCHEMA, WEATHER_TOPIC
+from dockflow.schemas import RESPONSE_SCHEMA, STATION_TOPIC, TOPIC_SCHEMA, WEATHER_TOPIC
 from dockflow.streaming.sinks import DocumentSink, JsonLinesSink, ParquetBatchSink, read_documents
 from tests.helpers import rows_of_spark, same_multiset
 
@@ -248,7 +248,7 @@ def test_weather_landing_keeps_the_objects(spark, data):
 
 @pytest.fixture(scope="module")
 def tables_of_files(spark, tmp_path_factory):
-    """A data folder whose tables are folders of two files each; all messages are made up for the test."""
+    """A data folder whose tables are folders of two files each; all messages and responses are made up for the test."""
     folder, at = tmp_path_factory.mktemp("tables"), dt.datetime(2024, 3, 9)
     bike = {"duedate": "2024-03-09T10:02:00+00:00", "nom_arrondissement_communes": "Paris"}
     bikes = [bike | {"stationcode": code, "numbikesavailable": n} for code, n in (("1", 5), ("2", 7))]
@@ -258,6 +258,11 @@ def tables_of_files(spark, tmp_path_factory):
     for name, topic, messages in (("station_feed", STATION_TOPIC, bikes), ("weather_feed", WEATHER_TOPIC, hours)):
         rows = [(i, 0, topic, None, json.dumps(message).encode(), at, 0) for i, message in enumerate(messages)]
         spark.createDataFrame(rows, TOPIC_SCHEMA).repartition(2, "offset").write.parquet(f"{folder}/{name}.parquet")
+    stations = [{"records": [{"fields": fields | {"is_installed": "OUI"}}]} for fields in bikes]
+    weather = [{"hour_hour": {"hour1": {"date": "2024-03-09", "hour_data": "11:00", "temperature": t, "wind": 20}}} for t in (8, 9)]
+    for name, bodies in (("station_responses", stations), ("weather_responses", weather)):
+        rows = [(i, at, 200, json.dumps(body)) for i, body in enumerate(bodies)]
+        spark.createDataFrame(rows, RESPONSE_SCHEMA).repartition(2, "response_id").write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 
@@ -269,6 +274,7 @@ def tables_of_files(spark, tmp_path_factory):
         ("land_station_messages", ["offset", "numbikesavailable"], [(0, 5), (1, 7)]),
         ("land_weather_messages", ["offset", "temperature"], [(0, 8), (1, 9)]),
         ("landed_bikes_by_window", ["date", "num_bikes_available"], [("2024-03-09", 12)] * 2),
+        ("responses_to_hourly_report", ["readings", "avg_bikes", "avg_temperature"], [(2, 6.0, 8.5)]),
     ],
 )
 def test_a_table_may_be_a_folder_of_files(spark, tables_of_files, name, columns, expected):
