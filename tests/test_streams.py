@@ -276,6 +276,7 @@ def tables_of_files(spark, tmp_path_factory):
         ("landed_bikes_by_window", ["date", "num_bikes_available"], [("2024-03-09", 12)] * 2),
         ("responses_to_hourly_report", ["readings", "avg_bikes", "avg_temperature"], [(2, 6.0, 8.5)]),
         ("stream_weather_complete", ["avg_temperature", "avg_wind"], [(8.0, 20.0)] * 2 + [(9.0, 20.0)] * 2),
+        ("weather_window_console", ["avg_temperature", "avg_wind"], [(8.0, 20.0)] * 2 + [(9.0, 20.0)] * 2),
     ],
 )
 def test_a_table_may_be_a_folder_of_files(spark, tables_of_files, name, columns, expected):
