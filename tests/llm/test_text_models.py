@@ -213,6 +213,18 @@ def test_all_copies_of_a_page_lose_what_the_nearest_other_page_shares(spark, n_p
     assert found == dict.fromkeys([0, 1, 2, 3, 4, 6], "Story 1") | {5: "Story 2", 7: "Welcome Story 1 Imprint"}
 
 
+@pytest.mark.parametrize("n_parts", [1, 8])
+def test_articles_lose_what_most_pages_of_the_host_repeat_and_no_other_line(spark, n_parts):
+    page = "<body><article><h1>Story {}</h1><p>{}</p><p>Read more with a subscription</p></article></body>"
+    data = [(i, f"http://a.example/x/{i}", page.format(i, "It rained." if i < 3 else f"Day {i}.")) for i in range(7)]
+    data += [(10 + i, f"http://b.example/x/{i}", page.format(i, "It rained.")) for i in range(2)]
+    pages = spark.createDataFrame(data, "page_id long, url string, html string").repartition(n_parts)
+    found = {r.page_id: r.text for r in extract_text(pages).collect()}
+    assert found == {i: f"Story {i} " + ("It rained." if i < 3 else f"Day {i}.") for i in range(7)} | {
+        10 + i: f"Story {i} It rained. Read more with a subscription" for i in range(2)
+    }
+
+
 @pytest.mark.parametrize(
     "page, text",
     [
